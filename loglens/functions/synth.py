@@ -38,10 +38,13 @@ _SPACE = " \t"
 _ANY = "".join(chr(c) for c in range(PRINTABLE_FIRST, PRINTABLE_FIRST + PRINTABLE_COUNT))
 
 
+def _tag(t: Column | int | str) -> Column:
+    return F.lit(t) if isinstance(t, (int, str)) else t
+
+
 def draw(seed: Column, row: Column, *tags: Column | int | str) -> Column:
     """A non-negative 64-bit hash of ``(seed, row, *tags)``."""
-    parts = [F.lit(t) if isinstance(t, (int, str)) else t for t in tags]
-    return F.abs(F.xxhash64(seed, row, *parts) % F.lit(2**62))
+    return F.abs(F.xxhash64(seed, row, *[_tag(t) for t in tags]) % F.lit(2**62))
 
 
 def pick(seed: Column, row: Column, n: Column | int, *tags: Column | int | str) -> Column:
@@ -55,13 +58,29 @@ def uniform(seed: Column, row: Column, *tags: Column | int | str) -> Column:
     return (draw(seed, row, *tags) % F.lit(DRAW_SCALE)) / F.lit(float(DRAW_SCALE))
 
 
+# Characters of one hashed block: base64 of a 512-bit digest.
+_BLOCK_CHARS = 86
+
+
 def printable_text(seed: Column, row: Column, length: Column, tag: str) -> Column:
-    """``length`` printable ASCII characters (codes 33 to 126)."""
+    """``length`` printable ASCII characters drawn from ``(seed, row, tag)``.
+
+    Up to 86 characters come from the base64 text of one SHA-512 digest (a
+    native expression); longer texts draw each character from codes 33 to
+    126 separately.
+    """
+    key = F.concat_ws(":", seed.cast("string"), row.cast("string"), F.lit(tag))
+    block = F.base64(F.unhex(F.sha2(key, 512)))
+    short = F.substring(block, 1, length)
     chars = F.transform(
         F.sequence(F.lit(1), F.greatest(length, F.lit(1))),
         lambda i: F.char(F.lit(PRINTABLE_FIRST) + pick(seed, row, PRINTABLE_COUNT, tag, i)),
     )
-    return F.when(length > 0, F.array_join(chars, "")).otherwise(F.lit(""))
+    return (
+        F.when(length <= 0, F.lit(""))
+        .when(length <= _BLOCK_CHARS, short)
+        .otherwise(F.array_join(chars, ""))
+    )
 
 
 def _choice(alphabet: str, seed: Column, row: Column, tag: Column) -> Column:
@@ -92,7 +111,7 @@ def _compile(tree, seed: Column, row: Column, tag: Column) -> Column | None:
     """Expression for a parsed sub-pattern; ``tag`` keeps each draw distinct."""
     parts: list[Column] = []
     for k, (op, av) in enumerate(tree):
-        t = F.concat(tag, F.lit(f".{k}"))
+        t = F.xxhash64(tag, F.lit(k))
         if op == _c.LITERAL:
             parts.append(F.lit(chr(av)))
         elif op == _c.ANY:
@@ -122,7 +141,7 @@ def _compile(tree, seed: Column, row: Column, tag: Column) -> Column | None:
                 return None
             parts.append(sub)
         elif op == _c.BRANCH:
-            options = [_compile(b, seed, row, F.concat(t, F.lit(f"|{j}"))) for j, b in enumerate(av[1])]
+            options = [_compile(b, seed, row, F.xxhash64(t, F.lit(-1 - j))) for j, b in enumerate(av[1])]
             if any(o is None for o in options):
                 return None
             which = pick(seed, row, len(options), t, "b")
@@ -139,12 +158,12 @@ def _compile(tree, seed: Column, row: Column, tag: Column) -> Column | None:
 
 def _repeat(body, seed: Column, row: Column, tag: Column) -> Callable[[Column], Column]:
     """Lambda for ``transform``: the body drawn with the copy number in its tag."""
-    return lambda i: body(seed, row, F.concat(tag, F.lit(":"), i.cast("string")))
+    return lambda i: body(seed, row, F.xxhash64(tag, i))
 
 
 def _compile_fn(tree) -> Callable[[Column, Column, Column], Column] | None:
     # Probe once so unsupported trees are reported before building lambdas.
-    probe = _compile(tree, F.lit(0), F.lit(0), F.lit(""))
+    probe = _compile(tree, F.lit(0), F.lit(0), F.lit(0))
     if probe is None:
         return None
     return lambda seed, row, tag: _compile(tree, seed, row, tag)
@@ -159,4 +178,4 @@ def pattern_sampler(pattern: str) -> Callable[[Column, Column], Column] | None:
     fn = _compile_fn(tree)
     if fn is None:
         return None
-    return lambda seed, row: fn(seed, row, F.lit("p"))
+    return lambda seed, row: fn(seed, row, F.lit(0).cast("bigint"))

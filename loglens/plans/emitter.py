@@ -9,7 +9,7 @@ instance is inserted into the random message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
@@ -150,63 +150,63 @@ def run_output_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _seed() -> Column:
-    # Without a start value the run's own start time seeds it, as a clock would.
-    return F.coalesce(F.col("rng_start"), F.unix_millis("started_at"))
+# Rows generated per Spark partition of a synthetic run.
+ROWS_PER_PARTITION = 1_000_000
 
 
-def synthetic_lines(spark: SparkSession, runs: DataFrame) -> DataFrame:
-    """``(run_id, seq, ts, level, line)`` for every valid run, generated in parallel.
-
-    Each run's row numbers come from one ``range`` over the total count,
-    mapped to runs by cumulative offsets, so the work splits evenly across
-    tasks however large a single run is.  All draws hash ``(seed, seq)``.
-    """
-    valid = runs.where(F.col("valid") & (F.col("expected_rows") > 0))
-    # A settings table of a few rows: the per-run offsets are a tiny window.
-    w = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = valid.withColumn("_start", F.coalesce(F.sum("expected_rows").over(w), F.lit(0)).cast("bigint"))
-    offsets = offsets.withColumn("_end", F.col("_start") + F.col("expected_rows"))
-    total = offsets.agg(F.coalesce(F.max("_end"), F.lit(0))).first()[0]
-    ids = spark.range(0, int(total), 1).withColumnRenamed("id", "_gid")
-    rows = ids.join(
-        bounded_broadcast(offsets, MAX_RUNS),
-        (F.col("_gid") >= F.col("_start")) & (F.col("_gid") < F.col("_end")),
-    ).withColumn("seq", F.col("_gid") - F.col("_start"))
-
-    seed, seq = _seed(), F.col("seq")
+def _run_lines(spark: SparkSession, run) -> DataFrame:
+    """The synthetic lines of one valid run, its settings folded in as literals."""
+    n = int(run["expected_rows"])
+    seed = F.lit(run["rng_start"] if run["rng_start"] is not None else int(run["started_at"].timestamp() * 1000))
+    seq = F.col("id")
     u = S.uniform(seed, seq, "level")
-    hit = F.filter("ranges", lambda r: (u >= r["lo"]) & (u <= r["hi"]))
-    level = F.coalesce(F.element_at(hit, 1)["level"], F.lit("INFO"))
-    length = F.col("min_len") + S.pick(seed, seq, F.greatest(F.col("max_string"), F.lit(1)), "len")
-    half = F.floor(length / 2).cast("int") + 1
-    insert = S.uniform(seed, seq, "hit") < F.col("eff_frequency")
-    ts = F.timestamp_micros(F.unix_micros("started_at") + seq * F.col("period_ms") * 1000)
-    instance = _instances(spark, valid, seed, seq)
+    level = F.lit("INFO")
+    for r in reversed(run["ranges"]):
+        level = F.when((u >= F.lit(r["lo"])) & (u <= F.lit(r["hi"])), F.lit(r["level"])).otherwise(level)
+    span = max(int(run["max_string"]), 1)
+    length = F.lit(int(run["min_len"])) + S.pick(seed, seq, span, "len")
+    half = (F.floor(length / 2) + 1).cast("int")
+    sampler = S.pattern_sampler(run["pattern"])
+    insert = S.uniform(seed, seq, "hit") < F.lit(float(run["eff_frequency"]))
+    instance = F.when(insert, sampler(seed, seq)) if sampler is not None else F.lit(None).cast("string")
     message = F.concat(
         S.printable_text(seed, seq, half, "left"),
-        F.when(insert, F.coalesce(instance, F.lit(""))).otherwise(F.lit("")),
+        F.coalesce(instance, F.lit("")),
         S.printable_text(seed, seq, half, "right"),
     )
-    out = rows.select("run_id", "seq", ts.alias("ts"), level.alias("level"), message.alias("message"))
-    clock = C.clock_text(F.col("ts"))
-    line = F.concat(clock, F.lit(f" [{SYNTH_THREAD}] "), pad_level(F.col("level")), F.lit(" - "), F.col("message"))
-    return out.select("run_id", "seq", "ts", "level", line.alias("line"))
+    start_us = int(run["started_at"].timestamp() * 1_000_000)
+    ts = F.timestamp_micros(F.lit(start_us) + seq * F.lit(int(run["period_ms"]) * 1000))
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    rows = spark.range(0, n, 1, parts).select(
+        F.lit(run["run_id"]).cast("bigint").alias("run_id"), seq.alias("seq"), ts.alias("ts"), level.alias("level"),
+        message.alias("message"),
+    )
+    line = F.concat(
+        C.clock_text(F.col("ts")), F.lit(f" [{SYNTH_THREAD}] "), pad_level(F.col("level")), F.lit(" - "), F.col("message")
+    )
+    return rows.select("run_id", "seq", "ts", "level", line.alias("line"))
 
 
-def _instances(spark: SparkSession, valid: DataFrame, seed: Column, seq: Column) -> Column:
-    """A pattern instance per row, built by the sampler of the row's run pattern.
+def synthetic_lines(spark: SparkSession, runs: DataFrame) -> DataFrame:
+    """``(run_id, seq, ts, level, line)`` for every valid run, generated in parallel.
 
-    Patterns are settings (one per run), so their distinct values are read
-    to build one sampler expression per pattern.
+    Run settings are a small table; each valid run becomes one ``range`` of
+    its line numbers split into partitions of ``ROWS_PER_PARTITION`` rows,
+    with the run's settings as literals, so all draws are native expressions
+    of ``(seed, seq)`` and the work spreads evenly however large a run is.
     """
-    patterns = [r[0] for r in bounded_broadcast(valid.select("pattern").distinct(), MAX_RUNS).collect()]
-    expr = F.lit(None).cast("string")
-    for p in patterns:
-        sampler = S.pattern_sampler(p)
-        if sampler is not None:
-            expr = F.when(F.col("pattern") == p, sampler(seed, seq)).otherwise(expr)
-    return expr
+    valid = runs.where(F.col("valid") & (F.col("expected_rows") > 0)).select(
+        "run_id", "rng_start", "started_at", "expected_rows", "ranges", "max_string", "min_len", "pattern",
+        "eff_frequency", "period_ms",
+    )
+    settings = bounded_broadcast(valid, MAX_RUNS).orderBy("run_id").collect()
+    if not settings:
+        schema = "run_id bigint, seq bigint, ts timestamp, level string, line string"
+        return spark.createDataFrame([], schema)
+    out = _run_lines(spark, settings[0])
+    for run in settings[1:]:
+        out = out.unionByName(_run_lines(spark, run))
+    return out
 
 
 def synthesize_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
