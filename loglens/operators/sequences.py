@@ -46,11 +46,11 @@ def carry_forward(
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
     upto = -1 if not include_current else 0
     b = b.withColumn("_inner", F.last("_val", ignorenulls=True).over(inner.rowsBetween(Window.unboundedPreceding, upto)))
-    # One row per (key, bucket): its last non-NULL value.
-    summary = (
-        b.where(F.col("_val").isNotNull())
-        .groupBy(*keys, "_bucket")
-        .agg(F.max_by("_val", F.struct(*order_cols)).alias("_last"))
+    # One row per (key, bucket), also for buckets without values: its last
+    # non-NULL value, or NULL.
+    has_val = F.col("_val").isNotNull()
+    summary = b.groupBy(*keys, "_bucket").agg(
+        F.max_by(F.when(has_val, F.col("_val")), F.when(has_val, F.struct(*order_cols))).alias("_last")
     )
     across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(across).alias("_carry"))

@@ -23,6 +23,7 @@ from loglens.operators.lines import (
 )
 from loglens.operators.sequences import carry_forward
 from loglens.operators.sketches import distinct_estimate
+from loglens.plans import sql_parts as S
 from loglens.sources.tables import app_log, log_files
 
 # Event-time bucket for per-host ordered scans (one hour, in microseconds).
@@ -218,3 +219,82 @@ def error_sessions(spark: SparkSession, data_dir: str, quiet_seconds: int = 300)
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("n"),
     )
+
+
+# Reference SQL (DuckDB) of the queries above, over the tables as views.
+_DISTINCT_WITH_FILES = (
+    f"SELECT d.*, f.host, f.log_date FROM ({S.DISTINCT_LINES}) d LEFT JOIN log_files f USING (source_file)"
+)
+_TIMED = (
+    f"SELECT *, {S.CLOCK_MS_OF_LINE} AS clock_ms, "
+    f"CAST(log_date AS TIMESTAMP) + to_milliseconds({S.CLOCK_MS_OF_LINE}) AS event_time "
+    f"FROM ({_DISTINCT_WITH_FILES}) WHERE log_date IS NOT NULL AND host IS NOT NULL "
+    f"AND {S.CLOCK_MS_OF_LINE} IS NOT NULL"
+)
+DAILY_LEVEL_COUNTS_SQL = (
+    f"SELECT log_date, {S.LEVEL_OF_LINE} AS level, count(*) AS n FROM ({_DISTINCT_WITH_FILES}) "
+    f"WHERE {S.LEVEL_OF_LINE} IS NOT NULL GROUP BY 1, 2"
+)
+HOST_LEVEL_COUNTS_SQL = (
+    "SELECT host, level, count(*) AS n, count(instance) AS n_with_instance, count(instance) / count(*) AS share "
+    f"FROM (SELECT host, {S.LEVEL_OF_LINE} AS level, {S.INSTANCE_OF_LINE} AS instance FROM ({_DISTINCT_WITH_FILES})) "
+    "WHERE level IS NOT NULL GROUP BY 1, 2"
+)
+DATED_ERROR_BINS_SQL = (
+    f"SELECT log_date, {S.bin_label(S.MINUTE_OF_LINE)} AS bin, count(*) AS n FROM ({_DISTINCT_WITH_FILES}) "
+    f"WHERE log_date IS NOT NULL AND contains(line, 'ERROR') AND {S.HAS_INSTANCE} "
+    f"AND {S.MINUTE_OF_LINE} IS NOT NULL GROUP BY 1, 2"
+)
+ERROR_BURSTS_SQL = (
+    "WITH c AS (SELECT log_date, " + S.MINUTE_OF_LINE + " AS m, count(*) AS n FROM (" + _DISTINCT_WITH_FILES + ") "
+    "WHERE log_date IS NOT NULL AND contains(line, 'ERROR') AND " + S.HAS_INSTANCE + " AND "
+    + S.MINUTE_OF_LINE + " IS NOT NULL GROUP BY 1, 2), "
+    "s AS (SELECT c.log_date, c.m, c.n, (SELECT coalesce(sum(p.n), 0) FROM c p WHERE p.log_date = c.log_date "
+    "AND p.m BETWEEN c.m - 60 AND c.m - 1) AS tot FROM c) "
+    "SELECT log_date, " + S.bin_label("m") + " AS bin, n, CASE WHEN m > 0 THEN tot / least(m, 60) END AS baseline "
+    "FROM s WHERE n >= 5 AND n >= 3 * coalesce(CASE WHEN m > 0 THEN tot / least(m, 60) END, 0)"
+)
+LATE_ARRIVALS_SQL = (
+    "SELECT log_date, count(*) AS n_lines, count(*) FILTER (WHERE d > 3600) AS n_late, max(d) AS max_delay_s FROM ("
+    "SELECT log_date, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS d FROM ("
+    f"SELECT *, epoch_us(CAST(log_date AS TIMESTAMP)) AS day_us FROM ({_TIMED}))) GROUP BY log_date"
+)
+FIRST_SEEN_INSTANCES_SQL = (
+    "SELECT instance, min(event_time) AS first_seen, "
+    "arg_min(source_file, (event_time, source_file, line_no)) AS source_file, "
+    "arg_min(line_no, (event_time, source_file, line_no)) AS line_no, count(*) AS n_lines "
+    f"FROM (SELECT *, {S.INSTANCE_OF_LINE} AS instance FROM ({_TIMED})) WHERE instance IS NOT NULL GROUP BY instance"
+)
+CROSS_HOST_INSTANCES_SQL = (
+    "SELECT instance, count(DISTINCT host) AS n_hosts, count(*) AS n_lines FROM ("
+    f"SELECT host, {S.INSTANCE_OF_LINE} AS instance FROM ({_DISTINCT_WITH_FILES}) WHERE host IS NOT NULL) "
+    "WHERE instance IS NOT NULL GROUP BY instance HAVING count(DISTINCT host) >= 2"
+)
+UNREAD_LOG_FILES_SQL = (
+    "SELECT source_file, 'empty' AS status, CAST(0 AS BIGINT) AS n_lines FROM log_files "
+    "WHERE source_file NOT IN (SELECT source_file FROM app_log) UNION ALL "
+    "SELECT source_file, 'unlisted' AS status, count(DISTINCT line_no) AS n_lines FROM app_log "
+    "WHERE source_file NOT IN (SELECT source_file FROM log_files) GROUP BY source_file"
+)
+FILE_SUMMARIES_SQL = (
+    "WITH r AS (SELECT source_file, count(*) AS rows FROM app_log GROUP BY 1), "
+    f"d AS (SELECT source_file, count(*) AS lines, count({S.LEVEL_OF_LINE}) AS with_level, "
+    f"count({S.INSTANCE_OF_LINE}) AS with_instance, "
+    "count(*) FILTER (WHERE NOT regexp_matches(line, '^[0-9]{2}:')) AS headerless, "
+    "min(CASE WHEN " + S.CLOCK_MS_OF_LINE + " IS NOT NULL THEN substr(line, 1, 12) END) AS first_clock, "
+    "max(CASE WHEN " + S.CLOCK_MS_OF_LINE + " IS NOT NULL THEN substr(line, 1, 12) END) AS last_clock "
+    f"FROM ({S.DISTINCT_LINES}) GROUP BY 1) "
+    "SELECT r.source_file, f.host, rows, rows - lines AS copies, lines, with_level, with_instance, headerless, "
+    "first_clock, last_clock FROM r JOIN d USING (source_file) LEFT JOIN log_files f USING (source_file)"
+)
+ERROR_SESSIONS_SQL = (
+    "WITH e AS (SELECT host, source_file, line_no, event_time FROM ("
+    f"SELECT *, {S.LEVEL_OF_LINE} AS level FROM ({_TIMED})) WHERE level = 'ERROR'), "
+    "g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL "
+    "OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 300000000 THEN 1 ELSE 0 END AS s "
+    "FROM e WINDOW w AS (PARTITION BY host ORDER BY event_time, source_file, line_no)), "
+    "k AS (SELECT *, sum(s) OVER (PARTITION BY host ORDER BY event_time, source_file, line_no "
+    "ROWS UNBOUNDED PRECEDING) AS sid FROM g) "
+    "SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS n FROM k "
+    "GROUP BY host, sid"
+)

@@ -20,6 +20,7 @@ from loglens.operators.lines import (
     with_minute,
 )
 from loglens.operators.ranking import top_k_with_ties
+from loglens.plans import sql_parts as S
 from loglens.settings import DEFAULTS
 from loglens.sources.tables import app_log
 
@@ -176,3 +177,46 @@ def approx_top_instances(spark: SparkSession, data_dir: str, phi: float = 0.0001
 
     kept = only_with_instance(app_log(spark, data_dir).select("line"))
     return heavy_hitters(kept, "instance", phi)
+
+
+# Reference SQL (DuckDB) of the queries above, over the tables as views.
+_FEATURES = S.LINE_FEATURES
+_BOTH = f"SELECT * FROM ({_FEATURES}) WHERE level IS NOT NULL AND instance IS NOT NULL"
+
+MATCHING_LINES_SQL = f"SELECT source_file, line_no, level, instance FROM ({_BOTH})"
+TIME_BINS_SQL = (
+    f"SELECT source_file, line_no, {S.MINUTE_OF_LINE} AS minute_of_day, "
+    f"{S.bin_label(S.MINUTE_OF_LINE)} AS bin FROM ({S.DISTINCT_LINES})"
+)
+TOP_INSTANCES_SQL = (
+    f"SELECT instance, n, rnk AS rank FROM (SELECT instance, n, CAST(rank() OVER (ORDER BY n DESC) AS INTEGER) AS rnk "
+    f"FROM (SELECT instance, count(*) AS n FROM ({_FEATURES}) WHERE instance IS NOT NULL GROUP BY instance)) "
+    "WHERE rnk <= 100"
+)
+LONGEST_INSTANCE_MESSAGES_SQL = (
+    "WITH d AS (SELECT *, "
+    f"{S.LEVEL_OF_LINE} AS level, {S.INSTANCE_OF_LINE} AS instance FROM ({S.DISTINCT_LINES})), "
+    "k AS (SELECT level, source_file, line_no, CAST(length(instance) AS INTEGER) AS instance_len, "
+    f"CAST(length({S.STRIPPED_LINE}) AS INTEGER) AS line_len FROM d WHERE level IS NOT NULL AND instance IS NOT NULL) "
+    "SELECT * FROM k WHERE instance_len = (SELECT max(instance_len) FROM k k2 WHERE k2.level = k.level)"
+)
+INSTANCE_LENGTH_HISTOGRAM_SQL = (
+    f"SELECT level, CAST(length(instance) AS INTEGER) AS len, count(*) AS n FROM ({_BOTH}) GROUP BY 1, 2"
+)
+DISTINCT_INSTANCES_PER_LEVEL_SQL = (
+    f"SELECT level, count(*) AS n_lines, count(DISTINCT instance) AS n_distinct FROM ({_BOTH}) GROUP BY level"
+)
+INSTANCE_TOKEN_STATS_SQL = (
+    "SELECT level, count(*) AS lines, sum(tokens) AS tokens, sum(lower) AS lower_tokens, "
+    "sum(tokens) - sum(lower) AS upper_tokens, sum(tokens) / count(*) AS avg_tokens FROM ("
+    "SELECT level, CAST(length(instance) // 3 AS BIGINT) AS tokens, "
+    f"CAST(len(regexp_extract_all(instance, '{LOWER_TOKEN}')) AS BIGINT) AS lower FROM ({_BOTH})) GROUP BY level"
+)
+CUSTOM_PATTERN_MATCH_LENGTHS_SQL = (
+    "SELECT level, count(*) AS n, max(length(m)) AS max_len, count(*) FILTER (WHERE m = '') AS empty_matches "
+    f"FROM (SELECT {S.LEVEL_OF_LINE} AS level, regexp_extract(line, '(ab|cd)*', 0) AS m FROM app_log "
+    "WHERE regexp_matches(line, '(ab|cd)*')) WHERE level IS NOT NULL GROUP BY level"
+)
+ERROR_MENTIONS_BY_LEVEL_SQL = (
+    f"SELECT {S.LEVEL_OF_LINE} AS level, count(*) AS n FROM ({S.ERROR_KEYWORD_ROWS}) GROUP BY 1"
+)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import reports as R
+from loglens.plans import sql_parts as S
 from loglens.settings import DEFAULTS, checkpoint_root, run_folder
 from loglens.sources.report_io import write_csv
 from loglens.sources.tables import app_log
@@ -88,3 +89,30 @@ def keyword_bin_counts(spark: SparkSession, data_dir: str, keyword: str = DEFAUL
     """Minute bins ranked by lines holding any literal ``keyword`` and an instance."""
     counts = R.bin_count_report(app_log(spark, data_dir), keyword=keyword)
     return counts.select(F.lit(keyword).alias("keyword"), "bin", "n").orderBy(F.desc("n"), "bin")
+
+
+# Reference SQL (DuckDB) of the queries above, over the tables as views.
+_LEVELED = f"SELECT * FROM ({S.LINE_FEATURES}) WHERE level IS NOT NULL"
+_DIST_ROWS = f"SELECT {S.bin_label('minute')} AS bin, level, instance FROM ({S.LINE_FEATURES}) " \
+    "WHERE level IS NOT NULL AND instance IS NOT NULL AND minute IS NOT NULL"
+
+LEVEL_COUNTS_SQL = f"SELECT level, count(*) AS n FROM ({_LEVELED}) GROUP BY level"
+MAX_MATCH_LENGTH_SQL = (
+    f"SELECT level, max(length(instance)) AS max_len FROM ({_LEVELED}) WHERE instance IS NOT NULL GROUP BY level"
+)
+BIN_COUNTS_SQL = f"SELECT {S.bin_label('minute')} AS bin, count(*) AS n FROM ({S.ERROR_KEYWORD_ROWS}) GROUP BY 1"
+RANKED_ERROR_BINS_SQL = f"SELECT n, bin FROM ({BIN_COUNTS_SQL}) ORDER BY n DESC, bin"
+BIN_LEVEL_DISTRIBUTION_SQL = (
+    f"SELECT bin, level, count(*) AS n, list(instance ORDER BY instance) AS instances FROM ({_DIST_ROWS}) "
+    "GROUP BY bin, level"
+)
+RENDERED_DISTRIBUTION_SQL = (
+    f"SELECT bin || ' ' || level AS key, "
+    f"CAST(count(*) AS VARCHAR) || ' => ' || string_agg(instance, '{DEFAULTS.separator}' ORDER BY instance) AS value "
+    f"FROM ({_DIST_ROWS}) GROUP BY bin, level"
+)
+CAPPED_BIN_LEVEL_DISTRIBUTION_SQL = (
+    "SELECT bin, level, count(*) AS n, list(instance ORDER BY instance)[1:50] AS instances, "
+    f"count(*) > 50 AS truncated FROM ({_DIST_ROWS}) GROUP BY bin, level"
+)
+KEYWORD_BIN_COUNTS_SQL = f"SELECT 'ERROR' AS keyword, bin, n FROM ({BIN_COUNTS_SQL})"

@@ -15,6 +15,7 @@ from loglens.functions import columns as C
 from loglens.operators import reports as R
 from loglens.operators.lines import only_with_instance, only_with_level, with_minute
 from loglens.operators.ranking import top_k_with_ties
+from loglens.plans import sql_parts as S
 from loglens.sources.tables import app_log
 
 ROLLUP_WIDTHS = (1, 5, 15, 60)
@@ -86,3 +87,28 @@ def hour_level_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("_gl") == 1).alias("is_total_level"),
         F.col("n").cast("bigint").alias("n"),
     )
+
+
+# Reference SQL (DuckDB) of the queries above, over the tables as views.
+_MINUTE_LEVEL = (
+    f"SELECT minute, level FROM ({S.LINE_FEATURES}) "
+    "WHERE level IS NOT NULL AND instance IS NOT NULL AND minute IS NOT NULL"
+)
+BUSIEST_BINS_TOP_K_SQL = (
+    "SELECT rnk AS rank, n, bin FROM (SELECT n, bin, CAST(rank() OVER (ORDER BY n DESC) AS INTEGER) AS rnk FROM ("
+    f"SELECT {S.bin_label('minute')} AS bin, count(*) AS n FROM ({S.ERROR_KEYWORD_ROWS}) GROUP BY 1)) WHERE rnk <= 10"
+)
+LEVEL_SHARE_PER_BIN_SQL = (
+    "SELECT bin, level, n, sum(n) OVER (PARTITION BY bin) AS bin_total, n / sum(n) OVER (PARTITION BY bin) AS share "
+    f"FROM (SELECT {S.bin_label('minute')} AS bin, level, count(*) AS n FROM ({_MINUTE_LEVEL}) GROUP BY 1, 2)"
+)
+BIN_WIDTH_ROLLUP_SQL = (
+    "SELECT CAST(width AS INTEGER) AS width, bin, level, count(*) AS n FROM ("
+    f"SELECT w AS width, {S.bin_label('minute', 'w')} AS bin, level FROM ({_MINUTE_LEVEL}), "
+    "(SELECT unnest([1, 5, 15, 60]) AS w)) GROUP BY ROLLUP (width, bin, level) HAVING width IS NOT NULL"
+)
+HOUR_LEVEL_CUBE_SQL = (
+    "SELECT hour, level, grouping(hour) = 1 AS is_total_hour, grouping(level) = 1 AS is_total_level, count(*) AS n "
+    f"FROM (SELECT CAST(minute // 60 AS INTEGER) AS hour, level FROM ({S.LINE_FEATURES}) "
+    "WHERE level IS NOT NULL AND minute IS NOT NULL) GROUP BY CUBE (hour, level)"
+)

@@ -123,3 +123,38 @@ def saved_report_miscounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.where((F.col("stated_n") != F.col("n")) | (F.col("empty_elements") > 0)).select(
         "report_path", "line_no", "stated_n", "n", "empty_elements"
     )
+
+
+# Reference SQL (DuckDB) of the queries above, over the tables as views.
+_SAVED_TEXT = (
+    "SELECT report_path, line_no, CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) "
+    "ELSE line END AS text, split_part(report_path, '/', -2) AS kind FROM report_files"
+)
+_SQL_LABEL = "(?:(?:[01][0-9]|2[0-3]):[0-5][0-9]-(?:[01][0-9]|2[0-3]):[0-5][0-9]|23:59-24:00)"
+READ_SAVED_BIN_COUNTS_SQL = (
+    "SELECT report_path, line_no, replace(regexp_extract(text, '^(" + _SQL_LABEL + ")\\t([0-9]+)$', 1), "
+    "'23:59-24:00', '23:59-00:00') AS bin, "
+    "CAST(regexp_extract(text, '^(" + _SQL_LABEL + ")\\t([0-9]+)$', 2) AS BIGINT) AS n "
+    "FROM (" + _SAVED_TEXT + ") WHERE kind = 'intermediaryTask2' AND regexp_matches(text, '^" + _SQL_LABEL
+    + "\\t[0-9]+$')"
+)
+_SQL_LIST = (
+    "SELECT report_path, line_no, kind, "
+    "CASE WHEN kind = 'Task1' THEN regexp_extract(text, '^(" + _SQL_LABEL + ") (DEBUG|INFO|WARN|ERROR)\\t([0-9]+) => (.*)$', "
+    "['bin', 'level', 'stated', 'list']) ELSE regexp_extract(text, '^(" + _SQL_LABEL + ") (DEBUG|INFO|WARN|ERROR)\\t(.*)$', "
+    "['bin', 'level', 'list']) END AS f FROM (" + _SAVED_TEXT + ") WHERE (kind = 'Task1' AND regexp_matches(text, '^"
+    + _SQL_LABEL + " (DEBUG|INFO|WARN|ERROR)\\t[0-9]+ => ')) OR (kind = 'Task1-raw' AND regexp_matches(text, '^"
+    + _SQL_LABEL + " (DEBUG|INFO|WARN|ERROR)\\t'))"
+)
+READ_SAVED_DISTRIBUTION_SQL = (
+    "SELECT report_path, line_no, replace(f.bin, '23:59-24:00', '23:59-00:00') AS bin, f.level AS level, "
+    "CASE WHEN kind = 'Task1' THEN CAST(f.stated AS BIGINT) END AS stated_n, "
+    "CAST(len(string_split(f.list, '===>')) AS BIGINT) AS n, string_split(f.list, '===>') AS instances "
+    "FROM (" + _SQL_LIST + ")"
+)
+SAVED_REPORT_MISCOUNTS_SQL = (
+    "SELECT report_path, line_no, stated_n, n, "
+    "CAST(len(list_filter(instances, lambda x: x = '')) AS BIGINT) AS empty_elements FROM ("
+    + READ_SAVED_DISTRIBUTION_SQL + ") WHERE stated_n IS NOT NULL AND (stated_n <> n OR "
+    "len(list_filter(instances, lambda x: x = '')) > 0)"
+)

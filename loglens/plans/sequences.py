@@ -16,6 +16,7 @@ from loglens.functions import columns as C
 from loglens.functions.parsing import parse_header
 from loglens.operators.lines import dedupe_lines, only_with_level
 from loglens.operators.sequences import LINE_BLOCK, carry_forward, line_block
+from loglens.plans import sql_parts as S
 from loglens.sources.tables import app_log
 
 _FILE = ["source_file"]
@@ -111,3 +112,31 @@ def multiline_events(spark: SparkSession, data_dir: str, block: int = LINE_BLOCK
         "n_lines",
         F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"),
     )
+
+
+# Reference SQL (DuckDB) of the queries above, over the tables as views.
+CLOCK_GAPS_SQL = (
+    "SELECT source_file, count(*) AS timed_lines, max(d) AS max_gap_ms, count(*) FILTER (WHERE d < 0) AS regressions "
+    "FROM (SELECT source_file, ms - lag(ms) OVER (PARTITION BY source_file ORDER BY line_no) AS d FROM ("
+    f"SELECT source_file, line_no, {S.CLOCK_MS_OF_LINE} AS ms FROM ({S.DISTINCT_LINES})) WHERE ms IS NOT NULL) "
+    "GROUP BY source_file HAVING count(*) >= 2"
+)
+LEVEL_TRANSITIONS_SQL = (
+    "SELECT from_level, to_level, count(*) AS n, "
+    "count(*) / sum(count(*)) OVER (PARTITION BY from_level) AS p FROM ("
+    "SELECT lag(level) OVER (PARTITION BY source_file ORDER BY line_no) AS from_level, level AS to_level FROM ("
+    f"SELECT source_file, line_no, {S.LEVEL_OF_LINE} AS level FROM ({S.DISTINCT_LINES})) WHERE level IS NOT NULL) "
+    "WHERE from_level IS NOT NULL GROUP BY 1, 2"
+)
+LINE_NUMBER_GAPS_SQL = (
+    "SELECT source_file, p + 1 AS first_missing, line_no - 1 AS last_missing, line_no - p - 1 AS missing FROM ("
+    "SELECT source_file, line_no, lag(line_no) OVER (PARTITION BY source_file ORDER BY line_no) AS p "
+    "FROM (SELECT DISTINCT source_file, line_no FROM app_log)) WHERE line_no - p > 1"
+)
+MULTILINE_EVENTS_SQL = (
+    "WITH d AS (SELECT *, regexp_matches(line, '^[0-9]{2}:') AS hdr FROM (" + S.DISTINCT_LINES + ")), "
+    "o AS (SELECT *, coalesce(max(CASE WHEN hdr THEN line_no END) OVER (PARTITION BY source_file ORDER BY line_no "
+    "ROWS UNBOUNDED PRECEDING), line_no) AS ev FROM d) "
+    "SELECT source_file, ev AS line_no, count(*) AS n_lines, string_agg(" + S.STRIPPED_LINE + ", chr(10) "
+    "ORDER BY line_no) AS text FROM o GROUP BY source_file, ev"
+)
