@@ -70,6 +70,9 @@ REPORT_FILES_SCHEMA = T.StructType(
     ]
 )
 
+# Tables with one row per text line: the ones whose rows go through regular expressions.
+LINE_TABLES = ("app_log", "report_files")
+
 SCHEMAS = {
     "app_log": APP_LOG_SCHEMA,
     "log_files": LOG_FILES_SCHEMA,
@@ -82,9 +85,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Spark sizes scan splits from the input bytes, so a scan gets fewer splits
+    than cores only when its input is a few megabytes per core; then a
+    round-robin repartition lets every core share the per-line regular
+    expression work.  Larger inputs are returned unchanged, without a shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the log tables from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_small_scan(spark, df) if name in LINE_TABLES else df
 
 
 def app_log(spark: SparkSession, data_dir: str) -> DataFrame:
