@@ -19,9 +19,13 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
+# When reading, an unquoted empty field is NULL and a quoted one ("") the
+# empty string: the NULL marker must differ from the empty value, so it is a
+# character that never appears in report text.
+_READ_NULL_MARKER = "\u0000"
+
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> str:
     """Write ``df`` (already in its final row order) as one headerless CSV file."""
@@ -31,7 +35,14 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read a headerless CSV report with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", "").option("sep", sep).csv(path)
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("nullValue", _READ_NULL_MARKER)
+        .option("emptyValue", "")
+        .option("sep", sep)
+        .csv(path)
+    )
 
 
 def write_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
