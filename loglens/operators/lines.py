@@ -17,14 +17,13 @@ from loglens.settings import DEFAULTS
 def dedupe_lines(app_log: DataFrame) -> DataFrame:
     """One row per ``(source_file, line_no)``: redelivered copies collapse.
 
-    Keeps the line and the earliest ``received_at``.  The grouping key holds
-    ``line_no``, so the lines of one very large file still spread over all
-    shuffle partitions, and the aggregate is partial before the shuffle.
+    Copies of a line are exact copies, so the line text joins the grouping
+    key and the only aggregate is the earliest ``received_at``: a
+    fixed-width buffer, so Spark hash-aggregates (partially, before the
+    shuffle) instead of sorting every line.  The key holds ``line_no``, so
+    the lines of one very large file still spread over all partitions.
     """
-    return app_log.groupBy("source_file", "line_no").agg(
-        F.min_by("line", "received_at").alias("line"),
-        F.min("received_at").alias("received_at"),
-    )
+    return app_log.groupBy("source_file", "line_no", "line").agg(F.min("received_at").alias("received_at"))
 
 
 def with_level(df: DataFrame, level_pattern: str = DEFAULTS.level_pattern, line_col: str = "line") -> DataFrame:

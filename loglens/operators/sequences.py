@@ -44,20 +44,19 @@ def carry_forward(
     order_cols = [F.col(c) for c in order]
     b = df.withColumn("_bucket", bucket).withColumn("_val", value)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
-    upto = -1 if not include_current else 0
-    b = b.withColumn("_inner", F.last("_val", ignorenulls=True).over(inner.rowsBetween(Window.unboundedPreceding, upto)))
-    # One row per (key, bucket), also for buckets without values: its last
-    # non-NULL value, or NULL.
-    has_val = F.col("_val").isNotNull()
-    summary = b.groupBy(*keys, "_bucket").agg(
-        F.max_by(F.when(has_val, F.col("_val")), F.when(has_val, F.struct(*order_cols))).alias("_last")
-    )
+    b = b.withColumn("_upto", F.last("_val", ignorenulls=True).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    before = F.last("_val", ignorenulls=True).over(inner.rowsBetween(Window.unboundedPreceding, -1))
+    b = b.withColumn("_inner", F.col("_upto") if include_current else before)
+    # One row per (key, bucket), also for buckets without values: the last
+    # row's running value.  The windowed rows are already partitioned and
+    # sorted by (key, bucket), so this reuses their shuffle and needs no sort.
+    summary = b.groupBy(*keys, "_bucket").agg(F.max_by("_upto", F.struct(*order_cols)).alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(across).alias("_carry"))
     return (
         b.join(carry, [*keys, "_bucket"], "left")
         .withColumn(out, F.coalesce(F.col("_inner"), F.col("_carry")))
-        .drop("_bucket", "_val", "_inner", "_carry")
+        .drop("_bucket", "_val", "_upto", "_inner", "_carry")
     )
 
 
