@@ -19,7 +19,7 @@ from loglens.operators.enrich import attach_files, file_dates
 from loglens.operators.lines import dedupe_lines, only_with_level, with_instance, with_level, with_minute
 from loglens.operators.reports import distribution_report
 from loglens.plans.parsed import PARSED_COLUMNS, parse_lines, quarantine_lines
-from loglens.plans.reports import materialize
+from loglens.plans.reports import REPORT_GROUP_BOUND, materialize
 from loglens.settings import DEFAULTS, run_folder
 from loglens.sources.logs import read_daily_logs, write_daily_logs
 from loglens.sources.report_io import read_csv, write_csv
@@ -191,6 +191,7 @@ def export_reports_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
                 "value"
             ),
         ),
+        hash_groups=REPORT_GROUP_BOUND,
     )
     write_csv(rows.orderBy("bin", "level"), out_dir)
     back = read_csv(spark, out_dir, EXPORT_SCHEMA)

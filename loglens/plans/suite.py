@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
 from loglens.operators import reports as R
-from loglens.plans.reports import materialize
+from loglens.plans.reports import REPORT_GROUP_BOUND, materialize
 from loglens.settings import DEFAULTS, ReportDefaults
 from loglens.sources.logs import read_logs
 from loglens.sources.report_io import read_report_lines, write_csv, write_lines
@@ -84,7 +84,7 @@ def write_report_suite(spark: SparkSession, lines: DataFrame, out_root: str, d:
     Returns the folder of each report.  Any failure raises before the
     manifest is written, so a partial run never looks complete.
     """
-    agg = materialize(spark, combined_aggregate(lines, d))
+    agg = materialize(spark, combined_aggregate(lines, d), hash_groups=REPORT_GROUP_BOUND)
     reports = split_reports(agg)
     out = out_root.rstrip("/")
     folders = {
