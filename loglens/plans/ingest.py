@@ -54,10 +54,13 @@ def type_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition: str = "log_date") -> None:
-    """Overwrite only the partitions present in ``df`` (idempotent reruns)."""
+    """Overwrite only the partitions present in ``df`` (idempotent reruns).
+
+    Rows are not shuffled by the partition column, so a busy day is written
+    by many tasks, one file each, instead of by one.
+    """
     (
-        df.repartition(partition)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)

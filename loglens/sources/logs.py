@@ -27,9 +27,10 @@ def write_daily_logs(lines: DataFrame, path: str, date_col: str = "log_date") ->
     overwrite); other days already stored stay as they are.  Rows with a NULL
     date go to Spark's null-partition folder.
     """
+    # No shuffle by date: one busy day would land in a single task.  Each
+    # task writes one file per date it holds.
     (
         lines.select(F.col("line"), F.col(date_col).alias("log_date"))
-        .repartition("log_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_date")
