@@ -24,6 +24,22 @@ def line_block(line_no: str = "line_no", size: int = LINE_BLOCK) -> Column:
     return F.floor(F.col(line_no) / F.lit(size))
 
 
+def balanced_buckets(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "_rb", num: int | None = None
+) -> DataFrame:
+    """Add ``out``: a bucket number from range partitioning on ``(keys, order)``.
+
+    Spark samples the rows to pick the range bounds, so buckets hold about
+    equal numbers of rows however rows cluster in time or by key; a key
+    spans consecutive buckets in order.  Use this when the ordering column
+    has no natural bound per bucket (event times with bursts), and
+    ``line_block`` when it has (distinct line numbers).
+    """
+    cols = [*keys, *order]
+    ranged = df.repartitionByRange(num, *cols) if num else df.repartitionByRange(*cols)
+    return ranged.withColumn(out, F.spark_partition_id())
+
+
 def carry_forward(
     df: DataFrame,
     keys: Sequence[str],

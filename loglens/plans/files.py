@@ -21,14 +21,11 @@ from loglens.operators.lines import (
     with_instance,
     with_level,
 )
-from loglens.operators.sequences import carry_forward
+from loglens.operators.sequences import balanced_buckets, carry_forward
 from loglens.operators.sketches import distinct_estimate
 from loglens.plans import sql_parts as S
 from loglens.sources.tables import app_log, log_files
 
-# Event-time bucket for per-host ordered scans (one hour, in microseconds).
-HOUR_MICROS = 3_600_000_000
-
 
 def _lines_with_files(spark: SparkSession, data_dir: str, how: str = "left", dedupe: bool = True) -> DataFrame:
     lines = app_log(spark, data_dir)
@@ -201,20 +198,22 @@ def file_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_sessions(spark: SparkSession, data_dir: str, quiet_seconds: int = 300) -> DataFrame:
     """Each host's ERROR lines grouped into sessions split by more than ``quiet_seconds``.
 
-    The previous ERROR line of a host is found with a bucketed ordered scan
-    (hours of event time), so a host with most of the errors still spreads
-    over many tasks.  Session starts are then numbered the same way.
+    The previous ERROR line of a host is found with a bucketed ordered scan.
+    Buckets come from range partitioning on (host, event time), so a host
+    with most of the errors, or a burst of errors in one minute, still
+    spreads evenly over many tasks.  Session starts are carried forward the
+    same way.
     """
     lines = only_with_level(_timed_lines(spark, data_dir)).where(F.col("level") == "ERROR")
     lines = lines.select("host", "source_file", "line_no", "event_time")
     order = ["event_time", "source_file", "line_no"]
-    hour = F.floor(F.unix_micros("event_time") / F.lit(HOUR_MICROS))
-    with_prev = carry_forward(lines, ["host"], order, F.col("event_time"), hour, "_prev_time")
+    lines = balanced_buckets(lines, ["host"], order)
+    with_prev = carry_forward(lines, ["host"], order, F.col("event_time"), F.col("_rb"), "_prev_time")
     gap = F.unix_micros("event_time") - F.unix_micros("_prev_time")
     starts = with_prev.withColumn(
         "_start", F.when(F.col("_prev_time").isNull() | (gap > F.lit(quiet_seconds * 1_000_000)), F.col("event_time"))
     )
-    sessions = carry_forward(starts, ["host"], order, F.col("_start"), hour, "session_start", include_current=True)
+    sessions = carry_forward(starts, ["host"], order, F.col("_start"), F.col("_rb"), "session_start", include_current=True)
     return sessions.groupBy("host", "session_start").agg(
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("n"),
