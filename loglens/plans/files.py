@@ -220,7 +220,7 @@ def error_sessions(spark: SparkSession, data_dir: str, quiet_seconds: int = 300)
     )
 
 
-# Reference SQL (DuckDB) of the queries above, over the tables as views.
+# The same results stated in DuckDB SQL over the tables (as views), for the tests.
 _DISTINCT_WITH_FILES = (
     f"SELECT d.*, f.host, f.log_date FROM ({S.DISTINCT_LINES}) d LEFT JOIN log_files f USING (source_file)"
 )

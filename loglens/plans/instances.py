@@ -179,7 +179,7 @@ def approx_top_instances(spark: SparkSession, data_dir: str, phi: float = 0.0001
     return heavy_hitters(kept, "instance", phi)
 
 
-# Reference SQL (DuckDB) of the queries above, over the tables as views.
+# The same results stated in DuckDB SQL over the tables (as views), for the tests.
 _FEATURES = S.LINE_FEATURES
 _BOTH = f"SELECT * FROM ({_FEATURES}) WHERE level IS NOT NULL AND instance IS NOT NULL"
 

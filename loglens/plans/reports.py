@@ -108,7 +108,7 @@ def keyword_bin_counts(spark: SparkSession, data_dir: str, keyword: str = DEFAUL
     return counts.select(F.lit(keyword).alias("keyword"), "bin", "n").orderBy(F.desc("n"), "bin")
 
 
-# Reference SQL (DuckDB) of the queries above, over the tables as views.
+# The same results stated in DuckDB SQL over the tables (as views), for the tests.
 _LEVELED = f"SELECT * FROM ({S.LINE_FEATURES}) WHERE level IS NOT NULL"
 _DIST_ROWS = f"SELECT {S.bin_label('minute')} AS bin, level, instance FROM ({S.LINE_FEATURES}) " \
     "WHERE level IS NOT NULL AND instance IS NOT NULL AND minute IS NOT NULL"

@@ -89,7 +89,7 @@ def hour_level_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the queries above, over the tables as views.
+# The same results stated in DuckDB SQL over the tables (as views), for the tests.
 _MINUTE_LEVEL = (
     f"SELECT minute, level FROM ({S.LINE_FEATURES}) "
     "WHERE level IS NOT NULL AND instance IS NOT NULL AND minute IS NOT NULL"

@@ -125,7 +125,7 @@ def saved_report_miscounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the queries above, over the tables as views.
+# The same results stated in DuckDB SQL over the tables (as views), for the tests.
 _SAVED_TEXT = (
     "SELECT report_path, line_no, CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) "
     "ELSE line END AS text, split_part(report_path, '/', -2) AS kind FROM report_files"

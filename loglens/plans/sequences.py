@@ -114,7 +114,7 @@ def multiline_events(spark: SparkSession, data_dir: str, block: int = LINE_BLOCK
     )
 
 
-# Reference SQL (DuckDB) of the queries above, over the tables as views.
+# The same results stated in DuckDB SQL over the tables (as views), for the tests.
 CLOCK_GAPS_SQL = (
     "SELECT source_file, count(*) AS timed_lines, max(d) AS max_gap_ms, count(*) FILTER (WHERE d < 0) AS regressions "
     "FROM (SELECT source_file, ms - lag(ms) OVER (PARTITION BY source_file ORDER BY line_no) AS d FROM ("

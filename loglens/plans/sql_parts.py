@@ -1,6 +1,6 @@
 """SQL fragments that state the log definitions in DuckDB's dialect.
 
-The query modules compose them into reference SQL over the tables (as views
+The query modules compose them into DuckDB statements over the tables (views
 named ``app_log``, ``log_files``, ...), used by the tests to check the Spark
 plans against an independent engine.  DuckDB's RE2 and Java's regular
 expressions agree on the patterns used here (no look-around).

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL as multisets of rows."""
+"""Comparing Spark results with DuckDB statements as multisets of rows."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def sql_rows(con, sql: str) -> Counter:
 def assert_same(df, con, sql: str, allow_empty: bool = False) -> None:
     got, want = rows_of(df), sql_rows(con, sql)
     if not allow_empty:
-        assert sum(want.values()) > 0, "reference result is empty"
+        assert sum(want.values()) > 0, "the DuckDB result is empty"
     missing, extra = want - got, got - want
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
