@@ -69,15 +69,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/loglens/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)
-
-
 @contextmanager
 def sql_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply SQL settings for the jobs run inside the block, then restore them."""
