@@ -134,8 +134,14 @@ def run_output_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("level") == "ERROR")
         .select("run_id", F.col("share").alias("expected_error_share"))
     )
-    run_info = runs.select("run_id", F.col("eff_frequency").alias("expected_frequency")).join(
-        expected_error, "run_id", "left"
+    # A valid run without an ERROR range expects no ERROR lines; invalid runs expect nothing.
+    run_info = (
+        runs.select("run_id", "valid", F.col("eff_frequency").alias("expected_frequency"))
+        .join(expected_error, "run_id", "left")
+        .withColumn(
+            "expected_error_share",
+            F.when(F.col("valid"), F.coalesce(F.col("expected_error_share"), F.lit(0.0))),
+        )
     )
     files = log_files(spark, data_dir).where(F.col("run_id").isNotNull()).select("source_file", "run_id")
     lines = dedupe_lines(app_log(spark, data_dir))

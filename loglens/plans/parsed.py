@@ -88,7 +88,8 @@ def message_template(message, pattern: str = DEFAULTS.pattern):
     """Mask instances, then digit runs, then trim surrounding white space."""
     masked = F.regexp_replace(message, pattern, INSTANCE_MARK)
     masked = F.regexp_replace(masked, "[0-9]+", NUMBER_MARK)
-    return F.trim(masked)
+    # Surrounding white space: spaces, tabs and line-break characters.
+    return F.regexp_replace(masked, r"^\s+|\s+$", "")
 
 
 def log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
