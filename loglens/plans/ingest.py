@@ -18,6 +18,8 @@ from loglens.functions import columns as C
 from loglens.operators.enrich import attach_files, file_dates
 from loglens.operators.lines import dedupe_lines, only_with_level, with_instance, with_level, with_minute
 from loglens.operators.reports import distribution_report
+from loglens.plans import parsed as P
+from loglens.plans import sql_parts as S
 from loglens.plans.parsed import PARSED_COLUMNS, parse_lines, quarantine_lines
 from loglens.plans.reports import REPORT_GROUP_BOUND, materialize
 from loglens.settings import DEFAULTS, run_folder
@@ -201,3 +203,33 @@ def export_reports_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     if rows.exceptAll(back).limit(1).count() or back.exceptAll(rows).limit(1).count():
         raise RuntimeError(f"CSV round trip changed rows under {out_dir}")
     return back
+
+
+# The same results stated in DuckDB SQL over the tables (as views), for the tests.
+_STORE_DATED = (
+    "SELECT d.*, CASE WHEN f.source_file IS NULL THEN NULL "
+    "ELSE coalesce(f.log_date, CAST(timezone('UTC', f.modified_at) AS DATE)) END AS log_date "
+    f"FROM ({S.DISTINCT_LINES}) d LEFT JOIN log_files f USING (source_file)"
+)
+INGEST_LOGS_SQL = (
+    f"SELECT d.source_file, d.line_no, f.host, f.log_date, {S.STRIPPED_LINE} AS line, {S.LEVEL_OF_LINE} AS level, "
+    f"{S.INSTANCE_OF_LINE} AS instance, {S.MINUTE_OF_LINE} AS minute_of_day, d.received_at "
+    f"FROM ({S.DISTINCT_LINES}) d LEFT JOIN log_files f USING (source_file)"
+)
+DEDUPE_LOG_LINES_SQL = S.DISTINCT_LINES
+QUARANTINE_BAD_LINES_SQL = P.QUARANTINE_BAD_LINES_SQL
+UPSERT_PARSED_LOGS_SQL = (
+    "SELECT source_file, line_no, parsed, clock, thread, header_level, logger, message "
+    f"FROM ({S.parsed_rows('(' + S.DISTINCT_LINES + ')')})"
+)
+STORE_DAILY_LOGS_SQL = f"SELECT log_date, count(*) AS n FROM ({_STORE_DATED}) GROUP BY 1"
+DATE_RANGE_LEVEL_COUNTS_SQL = (
+    f"SELECT log_date, {S.LEVEL_OF_LINE} AS level, count(*) AS n FROM ({_STORE_DATED}) "
+    f"WHERE log_date BETWEEN DATE '2024-03-10' AND DATE '2024-03-12' AND {S.LEVEL_OF_LINE} IS NOT NULL GROUP BY 1, 2"
+)
+EXPORT_REPORTS_CSV_SQL = (
+    "SELECT bin, level, CAST(count(*) AS VARCHAR) || ' => ' || string_agg(instance, "
+    f"'{DEFAULTS.separator}' ORDER BY instance) AS value FROM ("
+    f"SELECT {S.bin_label('minute')} AS bin, level, instance FROM ({S.LINE_FEATURES}) "
+    "WHERE level IS NOT NULL AND instance IS NOT NULL AND minute IS NOT NULL) GROUP BY bin, level"
+)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loglens.functions import columns as C
 from loglens.functions.parsing import format_line, parse_header, with_parsed_header
 from loglens.operators.lines import dedupe_lines, with_level
+from loglens.plans import sql_parts as S
 from loglens.settings import DEFAULTS
 from loglens.sources.tables import app_log
 
@@ -132,3 +133,50 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("source_file", "line_no", "reason", "line")
     )
+
+
+# The same results stated in DuckDB SQL over the tables (as views), for the tests.
+_PARSED_DISTINCT = f"SELECT * FROM ({S.parsed_rows('(' + S.DISTINCT_LINES + ')')}) WHERE parsed"
+
+PARSE_LOGS_SQL = (
+    "SELECT source_file, line_no, parsed, clock, thread, header_level, logger, message "
+    f"FROM ({S.parsed_rows()})"
+)
+HEADER_LEVEL_COUNTS_SQL = f"SELECT upper(header_level) AS level, count(*) AS n FROM ({_PARSED_DISTINCT}) GROUP BY 1"
+LEVEL_DISAGREEMENTS_SQL = (
+    "SELECT source_file, line_no, level AS keyword_level, header_level FROM ("
+    f"SELECT *, {S.LEVEL_OF_LINE} AS level FROM ({_PARSED_DISTINCT})) "
+    "WHERE level IS NULL OR level <> header_level"
+)
+LOGGER_LEVEL_COUNTS_SQL = (
+    f"SELECT logger, upper(header_level) AS level, count(*) AS n, count(*) FILTER (WHERE {S.HAS_INSTANCE}) "
+    f"AS with_instance FROM ({_PARSED_DISTINCT}) GROUP BY 1, 2"
+)
+THREAD_ACTIVITY_SQL = (
+    "SELECT thread, count(*) AS n, count(*) FILTER (WHERE upper(header_level) = 'ERROR') AS n_error, "
+    f"count(DISTINCT source_file) AS n_files FROM ({_PARSED_DISTINCT}) GROUP BY thread"
+)
+MESSAGE_LENGTH_STATS_SQL = (
+    "SELECT upper(header_level) AS level, count(*) AS n, CAST(min(length(message)) AS INTEGER) AS min_len, "
+    f"CAST(max(length(message)) AS INTEGER) AS max_len, avg(length(message)) AS avg_len FROM ({_PARSED_DISTINCT}) "
+    "GROUP BY 1"
+)
+LOG_TEMPLATES_SQL = (
+    "SELECT logger, template, level, count(*) AS n FROM (SELECT logger, "
+    f"{S.LEVEL_OF_LINE} AS level, regexp_replace(regexp_replace(regexp_replace(message, '{DEFAULTS.pattern}', "
+    f"'{INSTANCE_MARK}', 'g'), '[0-9]+', '{NUMBER_MARK}', 'g'), '^\\s+|\\s+$', '', 'g') AS template "
+    f"FROM ({_PARSED_DISTINCT})) GROUP BY 1, 2, 3"
+)
+FORMAT_LINES_SQL = (
+    "SELECT source_file, line_no, clock || ' [' || thread || '] ' || CASE WHEN length(header_level) < 5 "
+    "THEN rpad(header_level, 5, ' ') ELSE header_level END || ' ' || coalesce(logger || ' ', '') || '- ' || message "
+    f"AS line FROM ({_PARSED_DISTINCT})"
+)
+QUARANTINE_BAD_LINES_SQL = (
+    "SELECT source_file, line_no, reason, line FROM (SELECT source_file, line_no, line, CASE "
+    f"WHEN {S.STRIPPED_LINE} = '' THEN 'empty' "
+    f"WHEN NOT regexp_matches({S.STRIPPED_LINE}, '^[0-9]{{2}}:') THEN 'no_header' "
+    f"WHEN NOT regexp_matches({S.STRIPPED_LINE}, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\.[0-9]{{3}}') "
+    "THEN 'bad_clock' WHEN NOT parsed THEN 'bad_header' END AS reason "
+    f"FROM ({S.parsed_rows('(' + S.DISTINCT_LINES + ')')})) WHERE reason IS NOT NULL"
+)

@@ -140,3 +140,13 @@ MULTILINE_EVENTS_SQL = (
     "SELECT source_file, ev AS line_no, count(*) AS n_lines, string_agg(" + S.STRIPPED_LINE + ", chr(10) "
     "ORDER BY line_no) AS text FROM o GROUP BY source_file, ev"
 )
+STACK_TRACE_ATTRIBUTION_SQL = (
+    "WITH d AS (SELECT *, regexp_matches(line, '^[0-9]{2}:') AS hdr FROM (" + S.DISTINCT_LINES + ")), "
+    "o AS (SELECT *, max(CASE WHEN hdr THEN line_no END) OVER (PARTITION BY source_file ORDER BY line_no "
+    "ROWS UNBOUNDED PRECEDING) AS owner FROM d), "
+    "c AS (SELECT source_file, owner AS header_line_no, count(*) AS n_continuation FROM o "
+    "WHERE NOT hdr AND owner IS NOT NULL GROUP BY 1, 2) "
+    "SELECT c.source_file, c.header_line_no, p.header_level, c.n_continuation FROM c JOIN ("
+    + S.parsed_rows("(" + S.DISTINCT_LINES + ")") + ") p ON p.source_file = c.source_file "
+    "AND p.line_no = c.header_line_no"
+)

@@ -49,3 +49,26 @@ ERROR_KEYWORD_ROWS = (
     f"SELECT *, {MINUTE_OF_LINE} AS minute FROM app_log "
     f"WHERE contains(line, '{DEFAULTS.keyword}') AND {HAS_INSTANCE} AND {MINUTE_OF_LINE} IS NOT NULL"
 )
+
+
+# Header fields of every row.  The thread runs from after "[" to the first
+# "] "; the rest must be a level word, spaces, an optional logger and "- ".
+_REST = r"(?s)^([A-Za-z0-9_]+) +(?:([^ ]+) )??- (.*)$"
+PARSED_ROWS = (
+    "WITH s AS (SELECT source_file, line_no, line, " + STRIPPED_LINE + " AS t FROM {source}), "
+    "p AS (SELECT *, regexp_matches(t, '^[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{3}} \\[') "
+    "AND strpos(substr(t, 15), '] ') > 0 AS pre, strpos(substr(t, 15), '] ') AS close FROM s), "
+    "q AS (SELECT *, CASE WHEN pre THEN substr(t, 15 + close + 1) END AS rest, "
+    "CASE WHEN pre THEN substr(t, 15, close - 1) END AS thr FROM p), "
+    "r AS (SELECT *, coalesce(regexp_matches(rest, '" + _REST + "'), false) AS ok FROM q) "
+    "SELECT source_file, line_no, line, ok AS parsed, CASE WHEN ok THEN substr(t, 1, 12) END AS clock, "
+    "CASE WHEN ok THEN thr END AS thread, "
+    "CASE WHEN ok THEN regexp_extract(rest, '" + _REST + "', 1) END AS header_level, "
+    "CASE WHEN ok THEN nullif(regexp_extract(rest, '" + _REST + "', 2), '') END AS logger, "
+    "CASE WHEN ok THEN regexp_extract(rest, '" + _REST + "', 3) END AS message FROM r"
+)
+
+
+def parsed_rows(source: str = "app_log") -> str:
+    """Header fields of every row of ``source`` (a table or a parenthesised query)."""
+    return PARSED_ROWS.format(source=source)

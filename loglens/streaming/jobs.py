@@ -18,7 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.functions import columns as C
 from loglens.operators.enrich import bounded_broadcast
 from loglens.operators.lines import dedupe_lines, keyword_lines, only_with_instance, only_with_level
-from loglens.plans.ingest import INGESTED_COLUMNS, type_lines
+from loglens.plans import sql_parts as S
+from loglens.plans.ingest import INGEST_LOGS_SQL, INGESTED_COLUMNS, type_lines
+from loglens.plans.reports import LEVEL_COUNTS_SQL
 from loglens.sources.tables import APP_LOG_SCHEMA
 
 # Lines arriving later than this after their event time are no longer counted.
@@ -209,3 +211,18 @@ def start_alert_stream(
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("source_file", "line_no", "instance", "received_at")
+
+
+# The final results of the streams stated in DuckDB SQL over the tables (as views), for the tests.
+STREAM_INGEST_LOGS_SQL = INGEST_LOGS_SQL
+STREAMING_LEVEL_COUNTS_SQL = LEVEL_COUNTS_SQL
+STREAMING_DATED_ERROR_BINS_SQL = (
+    f"SELECT f.log_date, {S.bin_label(S.MINUTE_OF_LINE)} AS bin, count(*) AS n FROM app_log a "
+    "JOIN log_files f USING (source_file) "
+    f"WHERE f.log_date IS NOT NULL AND contains(line, 'ERROR') AND {S.HAS_INSTANCE} "
+    f"AND {S.MINUTE_OF_LINE} IS NOT NULL GROUP BY 1, 2"
+)
+STREAMING_INSTANCE_ALERTS_SQL = (
+    f"SELECT source_file, line_no, {S.INSTANCE_OF_LINE} AS instance, received_at FROM ({S.DISTINCT_LINES}) "
+    f"WHERE {S.LEVEL_OF_LINE} = 'ERROR' AND {S.HAS_INSTANCE}"
+)
