@@ -220,3 +220,8 @@ CUSTOM_PATTERN_MATCH_LENGTHS_SQL = (
 ERROR_MENTIONS_BY_LEVEL_SQL = (
     f"SELECT {S.LEVEL_OF_LINE} AS level, count(*) AS n FROM ({S.ERROR_KEYWORD_ROWS}) GROUP BY 1"
 )
+ALL_INSTANCES_SQL = (
+    "SELECT source_file, line_no, CAST(pos AS INTEGER) AS pos, instance FROM ("
+    "SELECT source_file, line_no, unnest(m) AS instance, generate_subscripts(m, 1) AS pos FROM ("
+    f"SELECT source_file, line_no, regexp_extract_all(line, '{DEFAULTS.pattern}') AS m FROM ({S.DISTINCT_LINES})))"
+)
