@@ -14,6 +14,7 @@ only the columns a query uses and filters reach the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 APP_LOG_SCHEMA = T.StructType(
@@ -90,12 +91,14 @@ def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
 
     Spark sizes scan splits from the input bytes, so a scan gets fewer splits
     than cores only when its input is a few megabytes per core; then a
-    round-robin repartition lets every core share the per-line regular
-    expression work.  Larger inputs are returned unchanged, without a shuffle.
+    repartition lets every core share the per-line regular expression work.
+    Larger inputs are returned unchanged, without a shuffle.
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Partitioning by row id (not round robin) keeps later filters above the
+        # exchange, so the regular expressions run on every core too.
+        return df.repartition(cores, F.monotonically_increasing_id())
     return df
 
 
