@@ -207,8 +207,8 @@ DISTINCT_INSTANCES_PER_LEVEL_SQL = (
     f"SELECT level, count(*) AS n_lines, count(DISTINCT instance) AS n_distinct FROM ({_BOTH}) GROUP BY level"
 )
 INSTANCE_TOKEN_STATS_SQL = (
-    "SELECT level, count(*) AS lines, sum(tokens) AS tokens, sum(lower) AS lower_tokens, "
-    "sum(tokens) - sum(lower) AS upper_tokens, sum(tokens) / count(*) AS avg_tokens FROM ("
+    "SELECT level, count(*) AS lines, CAST(sum(tokens) AS BIGINT) AS tokens, CAST(sum(lower) AS BIGINT) AS lower_tokens, "
+    "CAST(sum(tokens) - sum(lower) AS BIGINT) AS upper_tokens, sum(tokens) / count(*) AS avg_tokens FROM ("
     "SELECT level, CAST(length(instance) // 3 AS BIGINT) AS tokens, "
     f"CAST(len(regexp_extract_all(instance, '{LOWER_TOKEN}')) AS BIGINT) AS lower FROM ({_BOTH})) GROUP BY level"
 )

@@ -99,7 +99,8 @@ BUSIEST_BINS_TOP_K_SQL = (
     f"SELECT {S.bin_label('minute')} AS bin, count(*) AS n FROM ({S.ERROR_KEYWORD_ROWS}) GROUP BY 1)) WHERE rnk <= 10"
 )
 LEVEL_SHARE_PER_BIN_SQL = (
-    "SELECT bin, level, n, sum(n) OVER (PARTITION BY bin) AS bin_total, n / sum(n) OVER (PARTITION BY bin) AS share "
+    "SELECT bin, level, n, CAST(sum(n) OVER (PARTITION BY bin) AS BIGINT) AS bin_total, "
+    "n / sum(n) OVER (PARTITION BY bin) AS share "
     f"FROM (SELECT {S.bin_label('minute')} AS bin, level, count(*) AS n FROM ({_MINUTE_LEVEL}) GROUP BY 1, 2)"
 )
 BIN_WIDTH_ROLLUP_SQL = (
