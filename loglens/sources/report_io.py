@@ -2,8 +2,8 @@
 
 CSV is real CSV: fields holding the separator, quotes or surrounding spaces
 are quoted, quotes are doubled, and nothing is trimmed, so a round trip
-changes no character.  Reports are small (one row per level or minute bin),
-so each is written as a single part file in its row order.
+changes no character.  Reports are written in their row order: part files
+follow each other in name order.
 """
 
 from __future__ import annotations
@@ -28,8 +28,14 @@ _READ_NULL_MARKER = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> str:
-    """Write ``df`` (already in its final row order) as one headerless CSV file."""
-    df.coalesce(1).write.mode(mode).options(**CSV_OPTIONS).option("sep", sep).csv(path)
+    """Write ``df`` (already in its final row order) as headerless CSV.
+
+    A sorted DataFrame is range-partitioned, so its part files hold
+    consecutive rows in file-name order; adaptive execution merges small
+    partitions, so a small report is a single file and a large one is
+    written by many tasks.
+    """
+    df.write.mode(mode).options(**CSV_OPTIONS).option("sep", sep).csv(path)
     return path
 
 
