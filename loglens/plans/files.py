@@ -18,6 +18,7 @@ from loglens.operators.lines import (
     keyword_lines,
     only_with_instance,
     only_with_level,
+    only_with_minute,
     with_instance,
     with_level,
 )
@@ -220,6 +221,21 @@ def error_sessions(spark: SparkSession, data_dir: str, quiet_seconds: int = 300)
     )
 
 
+def dated_bin_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file date, minute bin and level: distinct lines with an instance and their sorted instances.
+
+    The minute distribution with calendar days kept apart (lines of unlisted
+    or undated files are left out).  Groups are bounded by dates x 1,440 x
+    levels, so their lists stay in a hash-based aggregate.
+    """
+    lines = _lines_with_files(spark, data_dir, "inner").where(F.col("log_date").isNotNull())
+    kept = only_with_level(only_with_instance(only_with_minute(lines)))
+    return kept.groupBy("log_date", "bin", "level").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sort_array(F.collect_list("instance")).alias("instances"),
+    )
+
+
 # The same results stated in DuckDB SQL over the tables (as views), for the tests.
 _DISTINCT_WITH_FILES = (
     f"SELECT d.*, f.host, f.log_date FROM ({S.DISTINCT_LINES}) d LEFT JOIN log_files f USING (source_file)"
@@ -297,3 +313,9 @@ ERROR_SESSIONS_SQL = (
     "SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS n FROM k "
     "GROUP BY host, sid"
 )
+DATED_BIN_LEVEL_DISTRIBUTION_SQL = (
+    f"SELECT log_date, {S.bin_label(S.MINUTE_OF_LINE)} AS bin, {S.LEVEL_OF_LINE} AS level, count(*) AS n, "
+    f"list({S.INSTANCE_OF_LINE} ORDER BY {S.INSTANCE_OF_LINE}) AS instances FROM ({_DISTINCT_WITH_FILES}) "
+    f"WHERE log_date IS NOT NULL AND host IS NOT NULL AND {S.LEVEL_OF_LINE} IS NOT NULL AND {S.HAS_INSTANCE} "
+    f"AND {S.MINUTE_OF_LINE} IS NOT NULL GROUP BY 1, 2, 3"
+)

@@ -6,12 +6,13 @@ use the parsed, distinct lines (one per ``(source_file, line_no)``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
 from loglens.functions.parsing import format_line, parse_header, with_parsed_header
 from loglens.operators.lines import dedupe_lines, with_level
+from loglens.operators.sequences import LINE_BLOCK, carry_forward, line_block
 from loglens.plans import sql_parts as S
 from loglens.settings import DEFAULTS
 from loglens.sources.tables import app_log
@@ -111,6 +112,22 @@ def format_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def header_level_transitions(spark: SparkSession, data_dir: str, block: int = LINE_BLOCK) -> DataFrame:
+    """How often one header level (upper-cased) follows another among a file's parsed lines.
+
+    Like the keyword-level transitions, but over the level written in the
+    header: lines that do not parse are skipped, and the previous parsed line
+    of the same file is found with the bucketed ordered scan.
+    """
+    lines = parsed_distinct(spark, data_dir).select("source_file", "line_no", F.upper("header_level").alias("level"))
+    pairs = carry_forward(
+        lines, ["source_file"], ["line_no"], F.col("level"), line_block("line_no", block), "from_level"
+    ).where(F.col("from_level").isNotNull())
+    counts = pairs.groupBy("from_level", F.col("level").alias("to_level")).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("from_level"))
+    return counts.withColumn("p", F.col("n") / total)
+
+
 # Reasons a line cannot be used by time-bin reports, in the order they are checked.
 QUARANTINE_REASONS = ("empty", "no_header", "bad_clock", "bad_header")
 
@@ -180,3 +197,8 @@ QUARANTINE_BAD_LINES_SQL = (
     "THEN 'bad_clock' WHEN NOT parsed THEN 'bad_header' END AS reason "
     f"FROM ({S.parsed_rows('(' + S.DISTINCT_LINES + ')')})) WHERE reason IS NOT NULL"
 )
+HEADER_LEVEL_TRANSITIONS_SQL = (
+    "SELECT from_level, to_level, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY from_level) AS p FROM ("
+    "SELECT lag(upper(header_level)) OVER (PARTITION BY source_file ORDER BY line_no) AS from_level, "
+    f"upper(header_level) AS to_level FROM ({_PARSED_DISTINCT})) WHERE from_level IS NOT NULL GROUP BY 1, 2"
+)
