@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
 from loglens.functions.parsing import parse_header
-from loglens.operators.lines import dedupe_lines, only_with_level
+from loglens.operators.lines import only_with_level
 from loglens.operators.sequences import LINE_BLOCK, carry_forward, line_block
 from loglens.plans import sql_parts as S
 from loglens.sources.tables import app_log
@@ -24,12 +24,26 @@ _ORDER = ["line_no"]
 
 
 def _previous(df: DataFrame, value, out: str, block: int, include_current: bool = False) -> DataFrame:
-    return carry_forward(df, _FILE, _ORDER, value, line_block("line_no", block), out, include_current)
+    return carry_forward(df, _FILE, _ORDER, value, F.col("_blk"), out, include_current)
+
+
+def _distinct_in_blocks(spark: SparkSession, data_dir: str, block: int) -> DataFrame:
+    """Distinct lines with their block ``_blk``, shuffled once by (file, block).
+
+    Deduplication groups by (file, block, line number, line); hash
+    partitioning by (file, block) already clusters those groups and also the
+    per-block windows that follow, so lines are shuffled once for both.
+    """
+    rows = app_log(spark, data_dir).withColumn("_blk", line_block("line_no", block))
+    rows = rows.repartition("source_file", "_blk")
+    return rows.groupBy("source_file", "_blk", "line_no", "line").agg(F.min("received_at").alias("received_at"))
 
 
 def clock_gaps(spark: SparkSession, data_dir: str, block: int = LINE_BLOCK) -> DataFrame:
     """Per file: timed lines, the largest clock step and the clock regressions."""
-    lines = dedupe_lines(app_log(spark, data_dir)).select("source_file", "line_no", C.clock_millis("line").alias("ms"))
+    lines = _distinct_in_blocks(spark, data_dir, block).select(
+        "source_file", "_blk", "line_no", C.clock_millis("line").alias("ms")
+    )
     timed = lines.where(F.col("ms").isNotNull())
     stepped = _previous(timed, F.col("ms"), "_prev_ms", block)
     delta = F.col("ms") - F.col("_prev_ms")
@@ -43,7 +57,7 @@ def clock_gaps(spark: SparkSession, data_dir: str, block: int = LINE_BLOCK) -> D
 
 def level_transitions(spark: SparkSession, data_dir: str, block: int = LINE_BLOCK) -> DataFrame:
     """How often one level keyword follows another among a file's leveled lines."""
-    lines = only_with_level(dedupe_lines(app_log(spark, data_dir))).select("source_file", "line_no", "level")
+    lines = only_with_level(_distinct_in_blocks(spark, data_dir, block)).select("source_file", "_blk", "line_no", "level")
     pairs = _previous(lines, F.col("level"), "from_level", block).where(F.col("from_level").isNotNull())
     counts = pairs.groupBy("from_level", F.col("level").alias("to_level")).agg(F.count(F.lit(1)).alias("n"))
     # At most (levels x levels) rows: the per-level totals are a tiny window.
@@ -53,7 +67,8 @@ def level_transitions(spark: SparkSession, data_dir: str, block: int = LINE_BLOC
 
 def line_number_gaps(spark: SparkSession, data_dir: str, block: int = LINE_BLOCK) -> DataFrame:
     """Runs of missing line numbers between present ones, per file."""
-    present = app_log(spark, data_dir).select("source_file", "line_no").distinct()
+    rows = app_log(spark, data_dir).select("source_file", "line_no").withColumn("_blk", line_block("line_no", block))
+    present = rows.repartition("source_file", "_blk").distinct()
     stepped = _previous(present, F.col("line_no"), "_prev_no", block)
     gaps = stepped.where(F.col("line_no") - F.col("_prev_no") > 1)
     return gaps.select(
@@ -72,7 +87,7 @@ def _with_header_owner(spark: SparkSession, data_dir: str, block: int) -> DataFr
     nearest header line before it in the same file.  ``_owner`` is NULL for
     continuation lines before any header (orphans).
     """
-    lines = dedupe_lines(app_log(spark, data_dir)).withColumn("_is_header", C.is_header("line"))
+    lines = _distinct_in_blocks(spark, data_dir, block).withColumn("_is_header", C.is_header("line"))
     owner = F.when(F.col("_is_header"), F.col("line_no"))
     return _previous(lines, owner, "_owner", block, include_current=True)
 
