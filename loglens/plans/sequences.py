@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
 from loglens.functions.parsing import parse_header
-from loglens.operators.lines import only_with_level
+from loglens.operators.lines import dedupe_lines, only_with_level
 from loglens.operators.sequences import LINE_BLOCK, carry_forward, line_block
 from loglens.plans import sql_parts as S
 from loglens.sources.tables import app_log
@@ -28,15 +28,14 @@ def _previous(df: DataFrame, value, out: str, block: int, include_current: bool
 
 
 def _distinct_in_blocks(spark: SparkSession, data_dir: str, block: int) -> DataFrame:
-    """Distinct lines with their block ``_blk``, shuffled once by (file, block).
+    """Distinct lines with their block of line numbers ``_blk``.
 
-    Deduplication groups by (file, block, line number, line); hash
-    partitioning by (file, block) already clusters those groups and also the
-    per-block windows that follow, so lines are shuffled once for both.
+    Deduplication aggregates partially before its shuffle, so even a line
+    redelivered a huge number of times reaches the shuffle as one row per
+    task; the per-block windows then shuffle the distinct lines by (file,
+    block).
     """
-    rows = app_log(spark, data_dir).withColumn("_blk", line_block("line_no", block))
-    rows = rows.repartition("source_file", "_blk")
-    return rows.groupBy("source_file", "_blk", "line_no", "line").agg(F.min("received_at").alias("received_at"))
+    return dedupe_lines(app_log(spark, data_dir)).withColumn("_blk", line_block("line_no", block))
 
 
 def clock_gaps(spark: SparkSession, data_dir: str, block: int = LINE_BLOCK) -> DataFrame:
@@ -67,8 +66,8 @@ def level_transitions(spark: SparkSession, data_dir: str, block: int = LINE_BLOC
 
 def line_number_gaps(spark: SparkSession, data_dir: str, block: int = LINE_BLOCK) -> DataFrame:
     """Runs of missing line numbers between present ones, per file."""
-    rows = app_log(spark, data_dir).select("source_file", "line_no").withColumn("_blk", line_block("line_no", block))
-    present = rows.repartition("source_file", "_blk").distinct()
+    present = app_log(spark, data_dir).select("source_file", "line_no").distinct()
+    present = present.withColumn("_blk", line_block("line_no", block))
     stepped = _previous(present, F.col("line_no"), "_prev_no", block)
     gaps = stepped.where(F.col("line_no") - F.col("_prev_no") > 1)
     return gaps.select(
