@@ -148,15 +148,25 @@ def error_mentions_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.groupBy("level").agg(F.count(F.lit(1)).alias("n"))
 
 
-def approx_line_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_line_length_quantiles(spark: SparkSession, data_dir: str, k: int = 2000, salts: int = 64) -> DataFrame:
     """Per level, approximate 50th, 95th and 99th percentiles of line length.
 
-    Uses Spark's mergeable quantile summary; rank error is at most
-    ``1/accuracy`` of the level's row count.
+    KLL quantile sketches are built per level and hash salt (so a level with
+    most of the lines is sketched by many tasks and merged by many), then
+    merged per level.  With ``k = 2000`` the normalized rank error is about
+    0.2%, well inside 1% of the level's line count; the returned lengths are
+    lengths that occur in the data.
     """
     kept = only_with_level(app_log(spark, data_dir).select("line"))
-    q = F.percentile_approx(C.code_points(C.strip_cr("line")), [0.5, 0.95, 0.99], accuracy)
-    return kept.groupBy("level").agg(q.alias("q")).select(
+    lengths = kept.select(
+        "level",
+        C.code_points(C.strip_cr("line")).cast("bigint").alias("len"),
+        F.pmod(F.xxhash64("line"), F.lit(salts)).alias("_salt"),
+    )
+    partial = lengths.groupBy("level", "_salt").agg(F.expr(f"kll_sketch_agg_bigint(len, {k})").alias("_sk"))
+    merged = partial.groupBy("level").agg(F.expr("kll_merge_agg_bigint(_sk)").alias("_sk"))
+    q = F.expr("kll_sketch_get_quantile_bigint(_sk, array(0.5D, 0.95D, 0.99D))")
+    return merged.select("level", q.alias("q")).select(
         "level",
         F.col("q")[0].cast("int").alias("p50"),
         F.col("q")[1].cast("int").alias("p95"),
