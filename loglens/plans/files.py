@@ -23,7 +23,6 @@ from loglens.operators.lines import (
     with_level,
 )
 from loglens.operators.sequences import balanced_buckets, carry_forward
-from loglens.operators.sketches import distinct_estimate
 from loglens.plans import sql_parts as S
 from loglens.sources.tables import app_log, log_files
 
@@ -62,7 +61,12 @@ def approx_distinct_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct first instances per file date and level (theta sketches)."""
     rows = app_log(spark, data_dir).select("source_file", "line")
     lines = only_with_level(only_with_instance(attach_files(rows, log_files(spark, data_dir), ("log_date",))))
-    return lines.groupBy("log_date", "level").agg(distinct_estimate("instance").alias("approx_distinct"))
+    # Sketches per (date, level, salt), merged per (date, level): a date and
+    # level holding most lines is sketched and merged by many tasks.
+    salted = lines.withColumn("_salt", F.pmod(F.xxhash64("instance"), F.lit(64)))
+    partial = salted.groupBy("log_date", "level", "_salt").agg(F.theta_sketch_agg("instance", 14).alias("_sk"))
+    merged = partial.groupBy("log_date", "level").agg(F.theta_union_agg("_sk", 14).alias("_sk"))
+    return merged.select("log_date", "level", F.theta_sketch_estimate("_sk").cast("bigint").alias("approx_distinct"))
 
 
 def dated_error_bin_counts(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
