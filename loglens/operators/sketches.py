@@ -1,4 +1,4 @@
-"""Bounded-memory summaries: heavy hitters and distinct counts.
+"""Bounded-memory summaries: heavy hitters.
 
 Both are Spark aggregate functions over mergeable sketches, so each task
 keeps a fixed-size summary, the summaries are merged after one small
@@ -57,14 +57,3 @@ def heavy_hitters(df: DataFrame, col: str, phi: float, salts: int = 64) -> DataF
     return items.where(F.col("_item.count") > F.col("_total") * F.lit(phi)).select(
         F.col("_item.item").alias(col), F.col("_item.count").cast("bigint").alias("est_n")
     )
-
-
-def distinct_estimate(col: Column | str, lg_nominal_entries: int = 14) -> Column:
-    """Approximate distinct count from a theta sketch.
-
-    Exact while the distinct count is below ``2 ** lg_nominal_entries``;
-    above it the relative standard error is about ``1 / sqrt(2 ** lg)``
-    (under 1% for the default 16,384 entries).
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_nominal_entries)).cast("bigint")
