@@ -1,8 +1,8 @@
-"""Bounded-memory summaries: heavy hitters.
+"""Bounded-memory heavy hitters.
 
-Both are Spark aggregate functions over mergeable sketches, so each task
-keeps a fixed-size summary, the summaries are merged after one small
-shuffle, and no group's values are ever gathered in one place.
+Spark's frequent-items sketch is a mergeable aggregate, so each task keeps a
+fixed-size summary, the summaries are merged after one small shuffle, and no
+group's values are ever gathered in one place.
 """
 
 from __future__ import annotations
