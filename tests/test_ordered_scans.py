@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators.ranking import top_k_with_ties
-from loglens.operators.sequences import carry_forward, previous_row
+from loglens.operators.sequences import balanced_buckets, carry_forward, previous_row
 from loglens.plans import sequences
 from tests.compare import rows_of
 from tests.conftest import data_root
@@ -80,3 +80,12 @@ def test_top_k_keeps_ties(spark):
     assert got == [("a", 1), ("b", 1), ("c", 3)]
     got = sorted((r.x, r.rank) for r in top_k_with_ties(df, "n", 4).collect())
     assert got == [("a", 1), ("b", 1), ("c", 3), ("d", 4), ("e", 4)]
+
+
+def test_balanced_buckets_split_a_burst(spark):
+    # One host with a burst: most rows share a handful of timestamps.
+    rows = [("h", i // 1000, i) for i in range(4000)] + [("g", i, i) for i in range(200)]
+    df = spark.createDataFrame(rows, "host string, t long, seq long")
+    sizes = balanced_buckets(df, ["host"], ["t", "seq"], num=8).groupBy("_rb").count().collect()
+    assert len(sizes) >= 6
+    assert max(r["count"] for r in sizes) <= 2 * 4200 / len(sizes)
