@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loglens.operators import reports as R
 from loglens.plans import sql_parts as S
 from loglens.settings import DEFAULTS, LEVELS, run_folder, sql_conf
-from loglens.sources.report_io import write_csv
+from loglens.sources.report_io import write_bounded_csv, write_csv
 from loglens.sources.tables import app_log
 
 
@@ -45,7 +45,7 @@ def max_match_length(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Per level, the length of the longest first instance; written as ``level,max_len``."""
     out_dir = out_dir or run_folder(spark, "max_match_length")
     report = materialize(spark, R.max_length_report(app_log(spark, data_dir)))
-    write_csv(report.orderBy("level"), f"{out_dir}/{DEFAULTS.max_length_name}")
+    write_bounded_csv(report, f"{out_dir}/{DEFAULTS.max_length_name}", ["level"])
     return report.orderBy("level")
 
 
@@ -62,9 +62,9 @@ def ranked_error_bins(
     out_dir = out_dir or run_folder(spark, "ranked_error_bins")
     counts = materialize(spark, R.bin_count_report(app_log(spark, data_dir)))
     if keep_intermediate:
-        write_csv(counts.orderBy("bin"), f"{out_dir}/intermediary{DEFAULTS.ranked_bins_name}", sep="\t")
+        write_bounded_csv(counts, f"{out_dir}/intermediary{DEFAULTS.ranked_bins_name}", ["bin"], sep="\t")
+    write_bounded_csv(counts.select("n", "bin"), f"{out_dir}/{DEFAULTS.ranked_bins_name}", [F.desc("n"), "bin"])
     ranked = R.rank_bins(counts)
-    write_csv(ranked, f"{out_dir}/{DEFAULTS.ranked_bins_name}")
     return ranked
 
 
@@ -98,7 +98,7 @@ def level_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Lines per level over the collected log table; written as ``level,n``."""
     out_dir = out_dir or run_folder(spark, "level_counts")
     report = materialize(spark, R.level_count_report(app_log(spark, data_dir)))
-    write_csv(report.orderBy("level"), f"{out_dir}/{DEFAULTS.level_counts_name}")
+    write_bounded_csv(report, f"{out_dir}/{DEFAULTS.level_counts_name}", ["level"])
     return report.orderBy("level")
 
 

@@ -18,7 +18,7 @@ from loglens.operators import reports as R
 from loglens.plans.reports import REPORT_GROUP_BOUND, materialize
 from loglens.settings import DEFAULTS, ReportDefaults
 from loglens.sources.logs import read_logs
-from loglens.sources.report_io import read_report_lines, write_csv, write_lines
+from loglens.sources.report_io import read_report_lines, write_bounded_csv, write_csv, write_lines
 
 # Row kinds in the combined aggregate.
 _LEVEL, _BIN, _DIST = 1, 2, 3
@@ -64,14 +64,17 @@ def combined_aggregate(lines: DataFrame, d: ReportDefaults = DEFAULTS) -> DataFr
 
 
 def split_reports(agg: DataFrame) -> dict[str, DataFrame]:
-    """The four typed reports from the combined aggregate."""
+    """The four typed reports from the combined aggregate.
+
+    The level and minute reports are left unsorted (their writer sorts them in
+    one task, as they hold at most one row per level or minute); the
+    distribution is sorted globally.
+    """
     kind = F.col("kind")
     return {
-        "level_counts": agg.where(kind == _LEVEL).select("level", "n").orderBy("level"),
-        "max_match_length": agg.where((kind == _LEVEL) & F.col("max_len").isNotNull())
-        .select("level", "max_len")
-        .orderBy("level"),
-        "ranked_error_bins": R.rank_bins(agg.where(kind == _BIN).select("bin", "n")),
+        "level_counts": agg.where(kind == _LEVEL).select("level", "n"),
+        "max_match_length": agg.where((kind == _LEVEL) & F.col("max_len").isNotNull()).select("level", "max_len"),
+        "ranked_error_bins": agg.where(kind == _BIN).select("n", "bin"),
         "bin_level_distribution": agg.where(kind == _DIST)
         .select("bin", "level", "n", F.sort_array("instances").alias("instances"))
         .orderBy("bin", "level"),
@@ -93,9 +96,10 @@ def write_report_suite(spark: SparkSession, lines: DataFrame, out_root: str, d:
         d.ranked_bins_name: f"{out}/{d.ranked_bins_name}",
         d.distribution_name: f"{out}/{d.distribution_name}",
     }
-    write_csv(reports["level_counts"], folders[d.level_counts_name])
-    write_csv(reports["max_match_length"], folders[d.max_length_name])
-    write_csv(reports["ranked_error_bins"], folders[d.ranked_bins_name])
+    # Level and minute reports have at most one row per level or minute bin.
+    write_bounded_csv(reports["level_counts"], folders[d.level_counts_name], ["level"])
+    write_bounded_csv(reports["max_match_length"], folders[d.max_length_name], ["level"])
+    write_bounded_csv(reports["ranked_error_bins"], folders[d.ranked_bins_name], [F.desc("n"), "bin"])
     write_csv(R.render_distribution(reports["bin_level_distribution"], d.separator), folders[d.distribution_name])
     manifest = spark.createDataFrame([(name,) for name in folders], "value string")
     write_lines(manifest, f"{out}/_manifest")
@@ -119,5 +123,5 @@ def run_report_suite(spark: SparkSession, logs_path: str, out_root: str, d: Repo
 def run_level_counts(spark: SparkSession, logs_path: str, out_dir: str, d: ReportDefaults = DEFAULTS) -> DataFrame:
     """Read log text files, count lines per level, write ``level,n`` CSV, return it."""
     report = materialize(spark, R.level_count_report(read_logs(spark, logs_path, with_file=False), d.level_pattern))
-    write_csv(report.orderBy("level"), f"{out_dir.rstrip('/')}/{d.level_counts_name}")
+    write_bounded_csv(report, f"{out_dir.rstrip('/')}/{d.level_counts_name}", ["level"])
     return report.orderBy("level")

@@ -39,6 +39,17 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
     return path
 
 
+def write_bounded_csv(df: DataFrame, path: str, order: list, sep: str = ",", mode: str = "errorifexists") -> str:
+    """Write a report whose row count is bounded by construction as one sorted CSV file.
+
+    Use only for reports with a fixed bound on rows and row size (one row per
+    level or per minute bin): one task sorts and writes it, which avoids the
+    sampling job of a global sort.
+    """
+    df.coalesce(1).sortWithinPartitions(*order).write.mode(mode).options(**CSV_OPTIONS).option("sep", sep).csv(path)
+    return path
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read a headerless CSV report with a declared schema."""
     return (
