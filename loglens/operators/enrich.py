@@ -31,15 +31,19 @@ def attach_files(
     files: DataFrame,
     columns: tuple[str, ...] = ("host", "log_date"),
     how: str = "left",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Add listing columns to each line, matching on ``source_file``.
 
     ``how="left"`` keeps lines of unlisted files with NULL listing columns;
-    ``how="inner"`` drops them.
+    ``how="inner"`` drops them.  With ``max_broadcast_rows=None`` the
+    listing is joined as given (for a listing already checked and hinted,
+    as a stream does once for all its micro-batches).
     """
     lookup = files.select("source_file", *columns)
-    return lines.join(bounded_broadcast(lookup, max_broadcast_rows), "source_file", how)
+    if max_broadcast_rows is not None:
+        lookup = bounded_broadcast(lookup, max_broadcast_rows)
+    return lines.join(lookup, "source_file", how)
 
 
 def file_dates(files: DataFrame, open_file_date_from_mtime: bool = False) -> DataFrame:

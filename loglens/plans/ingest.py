@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
-from loglens.operators.enrich import attach_files, file_dates
+from loglens.operators.enrich import BROADCAST_ROW_LIMIT, attach_files, file_dates
 from loglens.operators.lines import dedupe_lines, only_with_level, with_instance, with_level, with_minute
 from loglens.operators.reports import distribution_report
 from loglens.plans import parsed as P
@@ -44,12 +44,14 @@ INGESTED_COLUMNS = [
 ]
 
 
-def type_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+def type_lines(lines: DataFrame, files: DataFrame, files_checked: bool = False) -> DataFrame:
     """Typed log rows: listing columns, cleaned line, level, instance and minute.
 
     ``lines`` must already hold one row per ``(source_file, line_no)``.
+    ``files_checked`` says the listing was already size-checked and hinted.
     """
-    typed = attach_files(lines, files, ("host", "log_date"))
+    limit = None if files_checked else BROADCAST_ROW_LIMIT
+    typed = attach_files(lines, files, ("host", "log_date"), max_broadcast_rows=limit)
     typed = typed.withColumn("line", C.strip_cr("line"))
     typed = with_minute(with_instance(with_level(typed)))
     return typed.select(*INGESTED_COLUMNS)

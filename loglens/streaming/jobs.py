@@ -68,10 +68,12 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 def ingest_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, target: str) -> None:
     """Append the batch's typed lines whose key the target table does not hold yet.
 
+    ``files`` is the listing, already size-checked (see ``start_ingest_stream``).
+
     Copies of one line share its file and therefore its date, so only the
     target partitions of the dates in the batch are read for the check.
     """
-    typed = type_lines(dedupe_lines(batch), files).cache()
+    typed = type_lines(dedupe_lines(batch), files, files_checked=True).cache()
     try:
         existing = _read_or_none(spark, target)
         if existing is not None:
@@ -99,7 +101,8 @@ def start_ingest_stream(
     wait: bool = True,
 ) -> StreamingQuery:
     """Continuously ingest arriving lines into the typed table at ``target``."""
-    lookup = files.select("source_file", "host", "log_date")
+    # The listing is size-checked once, not in every micro-batch.
+    lookup = bounded_broadcast(files.select("source_file", "host", "log_date"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(spark, batch, lookup, target)
