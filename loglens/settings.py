@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -44,28 +43,20 @@ LEVELS = ("DEBUG", "ERROR", "INFO", "WARN")
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only a local-mode session without one gets a fresh private folder, so that
-    tests and single-machine runs work; on a cluster the setting is required,
-    because a machine-local folder would not survive the loss of an executor.
+    This is ``spark.checkpoint.dir`` or, where that is unset, a folder in the
+    warehouse, which every executor reaches too.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(HDFS, S3, ...) before running loglens jobs on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="loglens-checkpoints-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the checkpoint root for one run of ``job``."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/loglens/{job}/{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/loglens/{job}/{uuid.uuid4().hex}"
 
 
 @contextmanager
