@@ -72,18 +72,19 @@ def keep_best_copies(
     stays, then the smallest id (NULL last).  NULL counts as an empty text.  Of
     rows that also share the id, all are marked as kept.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    rows = rows.withColumn("digest", digest(normalised(F.col("text"))))
+    plain = normalised(F.col(text))
+    rows = docs.select(
+        F.col(doc_id).alias("doc_id"), digest(plain).alias("digest"), sha256(plain).alias("text_sha256"),
+        F.length(F.coalesce(text, F.lit(""))).alias("length"), plain.alias("text"),
+    )
     hits = state.where("n > 1").select("digest", "n", F.col("best.doc_id").alias("keep_id"), F.col("best.minus_length").alias("minus_length"))
 
-    # Full texts are compared with the retained one, fetched by its id; only hits take part.
-    found = rows.join(hits, "digest")
-    is_best = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.length(F.coalesce("text", F.lit(""))) == -F.col("minus_length"))
-    retained = found.where(is_best).groupBy("digest").agg(F.min(normalised(F.col("text"))).alias("retained_text"))
+    # Full texts are compared with the retained one; only the texts of hits are written.
+    found = stored(rows.join(hits, "digest"), "exact_hits")
+    is_best = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("length") == -F.col("minus_length"))
+    retained = found.where(is_best).groupBy("digest").agg(F.min("text").alias("retained_text"))
     compared = found.join(retained, "digest").select(
-        "doc_id", "digest", "n", "keep_id", F.length(F.coalesce("text", F.lit(""))).alias("length"),
-        sha256(normalised(F.col("text"))).alias("text_sha256"),
-        F.when(normalised(F.col("text")) != F.col("retained_text"), normalised(F.col("text"))).alias("other_text"),
+        "doc_id", "digest", "n", "keep_id", "length", "text_sha256", F.when(F.col("text") != F.col("retained_text"), F.col("text")).alias("other_text")
     )
     compared = stored(compared, "exact")
 
@@ -97,7 +98,7 @@ def keep_best_copies(
     same = same.join(clashes, "digest", "left").withColumn("n", F.col("n") - F.coalesce("n_others", F.lit(0)))
     others = others.drop("n", "keep_id").join(by_text, ["digest", "other_text"])
     single = rows.join(hits, "digest", "left_anti").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("n"), sha256(normalised(F.col("text"))).alias("text_sha256")
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("n"), "text_sha256"
     )
     columns = single.columns
     return (
