@@ -33,6 +33,20 @@ def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))
 
 
+SLOTS = 1 << 20
+
+
+def likely_among(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` may be in ``keys``, to go before a join.
+
+    Keys are hashed to ``SLOTS`` slots, so what is broadcast has a fixed size.
+    With many more keys than slots all rows pass, which costs time only.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS)).alias("_slot")
+    slots = keys.select(slot).distinct()
+    return df.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left_semi").drop("_slot")
+
+
 def word_count(text: Column) -> Column:
     """Number of words between whitespace; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long")

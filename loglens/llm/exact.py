@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import WHITESPACE, documents, stored
+from loglens.llm.common import WHITESPACE, documents, likely_among, stored
 from loglens.settings import run_folder, sql_conf
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,7 +80,7 @@ def keep_best_copies(
     hits = state.where("n > 1").select("digest", "n", F.col("best.doc_id").alias("keep_id"), F.col("best.minus_length").alias("minus_length"))
 
     # Full texts are compared with the retained one; only the texts of hits are written.
-    found = stored(rows.join(hits, "digest"), "exact_hits")
+    found = stored(likely_among(rows, hits, "digest").join(hits, "digest"), "exact_hits")
     is_best = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("length") == -F.col("minus_length"))
     retained = found.where(is_best).groupBy("digest").agg(F.min("text").alias("retained_text"))
     compared = found.join(retained, "digest").select(

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import documents, stored
+from loglens.llm.common import documents, likely_among, stored
 
 SHINGLE = 5  # words
 PERCENT = 80  # least intersection in percent of the union
@@ -93,7 +93,11 @@ def similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
 
         return pd.Series([test(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
 
-    left, right = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+    sides = []
+    for c in "ab":
+        side = texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
+        sides.append(likely_among(side, pairs, c))
+    left, right = sides
     return pairs.join(left, "a").join(right, "b").where(linked("text_a", "text_b")).select("a", "b")
 
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import document_key, documents, stored
+from loglens.llm.common import document_key, documents, likely_among, stored
 
 LENGTH = 200  # bytes
 GRAM = 50  # bytes of an anchor
@@ -92,7 +92,7 @@ def removed_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Dat
 
     # One copy of each different content gives its strings.
     compared = repeated.where("contents > 1").select("one.*").groupBy("key").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
-    found = stored(keyed.join(compared, "key").select("key", F.inline(strings("text", "firsts", "lasts"))), "strings")
+    found = stored(likely_among(keyed, compared, "key").join(compared, "key").select("key", F.inline(strings("text", "firsts", "lasts"))), "strings")
     twice = found.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     single = found.join(twice, "string").select("key", F.col("at").alias("first"), F.col("at").alias("last"))
     return whole.union(single).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
