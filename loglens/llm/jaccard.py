@@ -24,7 +24,7 @@ from loglens.llm.common import documents, likely_among, stored
 
 SHINGLE = 5  # words
 PERCENT = 80  # least intersection in percent of the union
-GROUPS = 32  # coordinates of a point
+GROUPS = 128  # coordinates of a point; more of them tell longer texts apart
 FREQUENT = 0.001  # share of documents from which on a shingle counts as frequent
 
 SETS = "struct<n:long,low:long,high:long,first:array<long>,counts:array<int>>"
@@ -122,7 +122,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
             # Sets that are similar enough miss fewer of each other's shingles than this.
             first = np.concatenate((own[~often], own[often]))[: len(own) - -(-percent * len(own) // 100) + 1]
             mixed = own * np.uint64(0xC2B2AE3D27D4EB4F)
-            counts = np.bincount((mixed >> np.uint64(59)).astype(int), minlength=GROUPS)
+            counts = np.bincount((mixed >> np.uint64(57)).astype(int), minlength=GROUPS)
             rows.append((len(own), own.sum().view(np.int64), (mixed ^ (mixed >> np.uint64(31))).sum().view(np.int64), first.view(np.int64), counts))
         return pd.DataFrame(rows, columns=["n", "low", "high", "first", "counts"])
 
