@@ -13,31 +13,19 @@ from pyspark.sql import functions as F
 
 from loglens.operators import reports as R
 from loglens.plans import sql_parts as S
-from loglens.settings import DEFAULTS, LEVELS, run_folder, sql_conf
+from loglens.settings import DEFAULTS, run_folder
 from loglens.sources.report_io import write_bounded_csv, write_csv
 from loglens.sources.tables import app_log
 
 
-# Groups of the per-minute reports: (bin, level) and (bin) pairs plus levels.
-REPORT_GROUP_BOUND = 1440 * (len(LEVELS) + 1) + len(LEVELS)
-
-
-def materialize(spark: SparkSession, df: DataFrame, name: str = "result", hash_groups: int | None = None) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, name: str = "result") -> DataFrame:
     """Compute ``df`` once into a table under the shared checkpoint folder and read it back.
 
     This cuts the lineage like a reliable checkpoint, but computes the plan
     only once (an RDD checkpoint of an uncached plan computes it twice).
-    ``hash_groups`` is a proven bound on the groups of the plan's list
-    aggregates: up to that many groups per task stay in the hash-based
-    object aggregate instead of falling back to sorting (the default fallback
-    is after 128 groups).
     """
     path = f"{run_folder(spark, 'materialized')}/{name}"
-    settings = {}
-    if hash_groups is not None:
-        settings["spark.sql.objectHashAggregate.sortBased.fallbackThreshold"] = str(hash_groups + 1)
-    with sql_conf(spark, settings):
-        df.write.parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -79,7 +67,7 @@ def bin_level_distribution(spark: SparkSession, data_dir: str, out_dir: str | No
     Written as CSV with key ``bin level`` and value ``n => a===>b``.
     """
     out_dir = out_dir or run_folder(spark, "bin_level_distribution")
-    dist = materialize(spark, R.distribution_report(app_log(spark, data_dir)), hash_groups=REPORT_GROUP_BOUND)
+    dist = materialize(spark, R.distribution_report(app_log(spark, data_dir)))
     write_csv(R.render_distribution(dist.orderBy("bin", "level")), f"{out_dir}/{DEFAULTS.distribution_name}")
     return dist.orderBy("bin", "level")
 

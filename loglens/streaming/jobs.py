@@ -39,7 +39,9 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) ->
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
