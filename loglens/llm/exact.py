@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from loglens.llm.common import WHITESPACE, documents, likely_among, stored
 from loglens.settings import run_folder, sql_conf
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition has a store of its own, and all of them would reserve megabytes for their logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -54,7 +58,7 @@ def retain_best_copies(
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/state/batch={number}")
 
-    with sql_conf(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+    with sql_conf(spark, STATE_STORE):
         query = changes.writeStream.outputMode("update").foreachBatch(write)
         query.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     # A digest is written in each batch that changed it; its last row holds.
