@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.settings import run_folder
+from loglens.settings import run_folder, sql_conf
 
 # What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -21,10 +21,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a new folder of the shared checkpoint root and read back.
 
     Later steps then see one fixed set of rows, and losing an executor costs
-    no more than the tasks that ran on it.
+    no more than the tasks that ran on it.  The shuffle files behind ``df`` are
+    not needed any more and go at once.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    with sql_conf(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -3,16 +3,20 @@
 Every string of ``LENGTH`` bytes has an anchor: its leftmost smallest n-gram.
 Strings that follow each other with one anchor form a segment, and equal
 strings are in segments with equal anchors.  Whole segments are compared
-first; strings are compared one by one only in segments that share their
-anchor with a different one.
+first.  Those that share their anchor with a different one are cut into short
+blocks, which are compared in the same way, and only what is left then is
+compared string by string.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,8 @@ from loglens.llm.common import document_key, documents, likely_among, stored
 
 LENGTH = 200  # bytes
 GRAM = 50  # bytes of an anchor
+BLOCKS = (16, 1)  # strings in a block, in the order of the comparisons
+PART = ("anchor", "content", "first", "last", "at")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,10 +54,10 @@ def window_minima(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def segments(text: str | None, length: int, gram: int) -> list[np.ndarray]:
-    """Anchor hash, content hash, first and last string start of each segment."""
+    """Anchor hash, content hash, first and last string start, and anchor position of each segment."""
     raw = np.frombuffer((text or "").encode(), np.uint8)
     if len(raw) < length:
-        return [np.empty(0, np.int64)] * 4
+        return [np.empty(0, np.int64)] * 5
     rolling = RollingHash(raw)
     at = np.arange(len(raw) - gram + 1)
     grams = rolling.of(at, at + gram)
@@ -61,41 +67,79 @@ def segments(text: str | None, length: int, gram: int) -> list[np.ndarray]:
     first = np.concatenate(([0], np.flatnonzero(np.diff(anchor)) + 1))
     last = np.append(first[1:], len(anchor)) - 1
     content = rolling.of(first, last + length) + (anchor[first] - first).astype(np.uint64) * BASE
-    return [grams[anchor[first]].view(np.int64), content.view(np.int64), first, last]
+    return [grams[anchor[first]].view(np.int64), content.view(np.int64), first, last, anchor[first]]
+
+
+def blocks(text: str, parts: list[dict], length: int, size: int) -> list[np.ndarray]:
+    """The parts of a text cut into blocks of up to ``size`` strings, described like segments.
+
+    Blocks are aligned to the anchor, so equal strings are in blocks whose
+    strings have the same bytes in common.  The hash of these bytes takes the
+    place of the anchor's.
+    """
+    first, last, at = (np.array([p[name] for p in parts], np.int64) for name in ("first", "last", "at"))
+    lowest = (at - last) // size
+    n = (at - first) // size - lowest + 1
+    part = np.repeat(np.arange(len(parts)), n)
+    shift = size * (lowest[part] + np.arange(len(part)) - np.repeat(np.cumsum(n) - n, n))
+    at, common = at[part], at[part] - shift
+    first, last = np.maximum(first[part], common - size + 1), np.minimum(last[part], common)
+    rolling = RollingHash(np.frombuffer(text.encode(), np.uint8))
+    content = rolling.of(first, last + length) + (at - first).astype(np.uint64) * BASE
+    return [rolling.of(common, common - size + 1 + length).view(np.int64), content.view(np.int64), first, last, at]
+
+
+def _described(keys: pa.Array, found: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """One row for each segment or block of each text, with the text's key."""
+    rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+    types = (np.int64, np.int64, np.int32, np.int32, np.int32)
+    columns = [np.concatenate(c).astype(t) for c, t in zip(zip(*found, strict=True), types, strict=True)]
+    return pa.RecordBatch.from_arrays([keys.take(pa.array(rows)), *map(pa.array, columns)], names=["key", *PART])
 
 
 def removed_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """``(key, starts)``: first and last starts of repeated strings, for each document that has any."""
 
-    @F.pandas_udf("array<struct<anchor:long,content:long,first:int,last:int>>")
-    def split(batch: pd.Series) -> pd.Series:
-        names = ("anchor", "content", "first", "last")
-        return pd.Series([[dict(zip(names, s, strict=True)) for s in zip(*(c.tolist() for c in segments(t, length, gram)), strict=True)] for t in batch], dtype=object)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield _described(batch["key"], [segments(t, length, gram) for t in batch["text"].to_pylist()])
+
+    def split_again(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    texts = zip(batch["text"].to_pylist(), batch["parts"].to_pylist(), strict=True)
+                    yield _described(batch["key"], [blocks(t, parts, length, size) for t, parts in texts])
 
-    @F.pandas_udf("array<struct<string:long,at:int>>")
-    def strings(batch: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.Series:
-        found = []
-        for text, first, last in zip(batch, firsts, lasts, strict=True):
-            at = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last, strict=True)])
-            hashes = RollingHash(np.frombuffer(text.encode(), np.uint8)).of(at, at + length).view(np.int64)
-            found.append([{"string": h, "at": i} for h, i in zip(hashes.tolist(), at.tolist(), strict=True)])
-        return pd.Series(found, dtype=object)
+        return split
 
     keyed = docs.select(document_key().alias("key"), "text")
-    every = stored(keyed.select("key", split("text").alias("segments")).select("key", F.inline("segments")), "segments")
-    # Equal segments count as one row with their number, so hot passages stay small.
-    contents = every.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
-    contents = stored(contents, "segment_contents")
-    anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("n").alias("total")).where("total > 1")
-    repeated = stored(contents.join(anchors, "anchor"), "repeated_segments")
-    whole = every.join(repeated.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select("key", "first", "last")
-
-    # One copy of each different content gives its strings.
-    compared = repeated.where("contents > 1").select("one.*").groupBy("key").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
-    found = stored(likely_among(keyed, compared, "key").join(compared, "key").select("key", F.inline(strings("text", "firsts", "lasts"))), "strings")
-    twice = found.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    single = found.join(twice, "string").select("key", F.col("at").alias("first"), F.col("at").alias("last"))
-    return whole.union(single).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    schema = f"key {keyed.schema['key'].dataType.simpleString()}, anchor long, content long, first int, last int, at int"
+    found = stored(keyed.mapInArrow(split, schema), "segments")
+    removed = []
+    for size in BLOCKS:
+        # Equal contents count as one row with their number, so hot passages stay small.
+        one = F.min(F.struct("key", "first", "last", "at")).alias("one")
+        contents = stored(found.groupBy("anchor", "content").agg(F.count("*").alias("n"), one), "segment_contents")
+        anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("n").alias("total")).where("total > 1")
+        anchors = stored(anchors, "repeated_anchors")
+        repeated = stored(likely_among(contents, anchors, "anchor").join(anchors, "anchor"), "repeated_segments")
+        removed.append(_copies(found, repeated.where("n > 1")))
+
+        # One copy of each different content is cut further.
+        compared = repeated.where("contents > 1").select("one.*").groupBy("key").agg(F.collect_list(F.struct("first", "last", "at")).alias("parts"))
+        compared = likely_among(keyed, compared, "key").join(compared, "key").select("key", "text", "parts")
+        found = stored(compared.mapInArrow(split_again(size), schema), "segment_blocks")
+    # Blocks of one string have no parts that could be equal.
+    removed.append(_copies(found, found.groupBy("anchor", "content").agg(F.count("*").alias("n")).where("n > 1")))
+    return stored(reduce(DataFrame.union, removed).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("starts")), "repeated_strings")
+
+
+def _copies(found: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Where the repeated contents are."""
+    contents = repeated.select("anchor", "content")
+    return likely_among(found, contents, "content").join(contents, ["anchor", "content"]).select("key", "first", "last")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
