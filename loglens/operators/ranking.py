@@ -11,13 +11,12 @@ def top_k_with_ties(df: DataFrame, score: str, k: int, rank_col: str = "rank") -
 
     ``rank = 1 + number of rows with a larger score``, so ties share a rank and
     ties at the cut are all kept.  Instead of a global window over every row,
-    ranks are computed on the histogram of distinct score values (one row per
-    value), cut to the at most ``k`` values that can rank within ``k``, and
-    joined back to the rows.
+    ranks are computed on the ``k`` largest distinct score values, as no other
+    value can rank within ``k``, and joined back to the rows.
     """
     if k <= 0:
         raise ValueError("k must be positive")
-    hist = df.groupBy(score).agg(F.count(F.lit(1)).alias("_rows"))
+    hist = df.groupBy(score).agg(F.count(F.lit(1)).alias("_rows")).orderBy(F.desc(score)).limit(k)
     ordered = Window.orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (
         hist.withColumn("_above", F.coalesce(F.sum("_rows").over(ordered), F.lit(0)))

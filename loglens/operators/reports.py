@@ -14,6 +14,8 @@ aggregate; the ranked report adds a sort of at most 1,440 rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +58,14 @@ def bin_count_report(
     return kept.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).orderBy("bin")
 
 
+def keyword_bin_report(lines: DataFrame, keywords: Sequence[str], pattern: str = DEFAULTS.pattern) -> DataFrame:
+    """``(keyword, bin, n)``: :func:`bin_count_report` for several literal keywords in one scan."""
+    held = F.filter(F.array(*map(F.lit, keywords)), lambda keyword: F.col("line").contains(keyword))
+    kept = lines.select("line", held.alias("held")).where((F.size("held") > 0) & F.col("line").rlike(pattern))
+    found = only_with_minute(kept).select(F.explode("held").alias("keyword"), "bin")
+    return found.groupBy("keyword", "bin").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "bin", "keyword")
+
+
 def rank_bins(bin_counts: DataFrame) -> DataFrame:
     """``(n, bin)`` ordered by ``n`` descending, then ``bin``."""
     return bin_counts.select("n", "bin").orderBy(F.desc("n"), "bin")

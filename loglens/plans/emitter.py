@@ -45,7 +45,9 @@ def _overlapping(ranges: Column) -> Column:
         idx,
         lambda a: F.exists(
             idx,
-            lambda b: (a["i"] < b["i"]) & (F.greatest(a["lo"], b["lo"]) < F.least(a["hi"], b["hi"])),
+            lambda b: (a["i"] < b["i"]) & (F.greatest(a["lo"], b["lo"]) < F.least(a["hi"], b["hi"]))
+            # A range may be a single point inside the other one.
+            | (b["lo"] < a["lo"]) & (a["hi"] < b["hi"]),
         ),
     )
 

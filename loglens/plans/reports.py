@@ -8,6 +8,8 @@ folder), so writing it and returning it do not compute it twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,10 +92,11 @@ def level_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return report.orderBy("level")
 
 
-def keyword_bin_counts(spark: SparkSession, data_dir: str, keyword: str = DEFAULTS.keyword) -> DataFrame:
-    """Minute bins ranked by lines holding any literal ``keyword`` and an instance."""
-    counts = R.bin_count_report(app_log(spark, data_dir), keyword=keyword)
-    return counts.select(F.lit(keyword).alias("keyword"), "bin", "n").orderBy(F.desc("n"), "bin")
+def keyword_bin_counts(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] = (DEFAULTS.keyword, "WARN")
+) -> DataFrame:
+    """For each literal keyword, minute bins ranked by lines holding it and an instance."""
+    return R.keyword_bin_report(app_log(spark, data_dir), keywords)
 
 
 # The same results stated in DuckDB SQL over the tables (as views), for the tests.
@@ -120,4 +123,8 @@ CAPPED_BIN_LEVEL_DISTRIBUTION_SQL = (
     "SELECT bin, level, count(*) AS n, list(instance ORDER BY instance)[1:50] AS instances, "
     f"count(*) > 50 AS truncated FROM ({_DIST_ROWS}) GROUP BY bin, level"
 )
-KEYWORD_BIN_COUNTS_SQL = f"SELECT 'ERROR' AS keyword, bin, n FROM ({BIN_COUNTS_SQL})"
+KEYWORD_BIN_COUNTS_SQL = (
+    f"SELECT keyword, {S.bin_label('minute')} AS bin, count(*) AS n "
+    f"FROM ({S.LINE_FEATURES}), (VALUES ('{DEFAULTS.keyword}'), ('WARN')) AS keywords(keyword) "
+    "WHERE contains(line, keyword) AND instance IS NOT NULL AND minute IS NOT NULL GROUP BY ALL"
+)

@@ -66,10 +66,13 @@ def test_validation_rules(spark):
         _run(5, pattern="([a-c]"),
         _run(6, max_count=0, duration_minutes=0),
         _run(7, level_ranges=[("error", 0.0, 0.5), ("warn", 0.5, 1.0)], max_count=0, duration_minutes=2, time_period_ms=None),
+        _run(8, level_ranges=[("error", 0.1, 0.5), ("warn", 0.3, 0.3)]),
+        _run(9, level_ranges=[("error", 0.1, 0.5), ("warn", 0.5, 0.5)]),
     ])
     got = {r.run_id: r for r in emitter.validated_runs(runs).collect()}
-    assert [got[i].reason for i in range(1, 8)] == [
+    assert [got[i].reason for i in range(1, 10)] == [
         None, "bad_period", "incomplete_range", "overlapping_ranges", "bad_pattern", "no_length", None,
+        "overlapping_ranges", None,
     ]
     assert got[1].min_len == 10 and got[1].eff_frequency == 0.05 and got[1].expected_rows == 20000
     assert got[7].period_ms == 1000 and got[7].expected_rows == 120
