@@ -1,8 +1,8 @@
 """Near-duplicate groups: an exact Jaccard join on word shingles.
 
 Every document is a set of shingle hashes.  Two sets that are similar enough
-share one of the first shingles of each in a common order, with frequent
-shingles last.  Sets also are points of shingle counts in a few groups; the
+share one of the first shingles of each in a common order, from rare to
+frequent ones, and where they do leaves room for enough others.  Sets also are points of shingle counts in a few groups; the
 summed minima of two points bound their overlap, and only pairs within the
 bound are verified on the texts.  Members of a candidate group are compared
 with one of them first, then only across what isn't linked yet, so a large
@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.common import documents, likely_among, stored
@@ -25,7 +25,7 @@ from loglens.llm.common import documents, likely_among, stored
 SHINGLE = 5  # words
 PERCENT = 80  # least intersection in percent of the union
 GROUPS = 128  # coordinates of a point; more of them tell longer texts apart
-FREQUENT = 0.001  # share of documents from which on a shingle counts as frequent
+FREQUENT = 0.0001  # share of documents from which on a shingle counts as frequent
 
 SETS = "struct<n:long,low:long,high:long,first:array<long>,counts:array<int>>"
 
@@ -44,8 +44,8 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
-    """Hashes of shingles in at least ``FREQUENT`` of all documents.
+def frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of shingles in at least ``FREQUENT`` of all documents, and how many hold each.
 
     Such a shingle is as frequent in one of the batches, so only shingles that
     are frequent in a batch are counted up.  There are at most as many as the
@@ -61,7 +61,10 @@ def frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
 
     counted = texts.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     least = max(3, FREQUENT * texts.count())
-    return np.sort(counted.where(F.col("n") >= least).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    found = counted.where(F.col("n") >= least).toPandas()
+    hashes = found["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], found["n"].to_numpy(np.int64)[order]
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -111,16 +114,19 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     nothing.
     """
     texts = docs.select("doc_id", "text")
-    frequent = frequent_shingles(texts, size)
+    frequent, holders = frequent_shingles(texts, size)
+    # The last entry stands for all that isn't found.
+    known, holders = np.append(frequent, ~np.uint64(0)), np.append(holders, 0)
 
     @F.pandas_udf(SETS)
     def describe(batch: pd.Series) -> pd.DataFrame:
         rows = []
         for text in batch:
             own = shingles(text, size)
-            often = np.isin(own, frequent, assume_unique=True)
+            at = np.searchsorted(known, own)
+            held = np.where(known[at] == own, holders[at], 0)
             # Sets that are similar enough miss fewer of each other's shingles than this.
-            first = np.concatenate((own[~often], own[often]))[: len(own) - -(-percent * len(own) // 100) + 1]
+            first = own[np.argsort(held, kind="stable")][: len(own) - -(-percent * len(own) // 100) + 1]
             mixed = own * np.uint64(0xC2B2AE3D27D4EB4F)
             counts = np.bincount((mixed >> np.uint64(57)).astype(int), minlength=GROUPS)
             rows.append((len(own), own.sum().view(np.int64), (mixed ^ (mixed >> np.uint64(31))).sum().view(np.int64), first.view(np.int64), counts))
@@ -133,10 +139,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     members = stored(sets.select("doc_id", *same).join(classes, same, "left").select("doc_id", "n", F.coalesce("class_id", "doc_id").alias("class_id")), "set_classes")
     single = sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     points = stored(single.select("doc_id", "n", "counts"), "shingle_points")
-    keys = single.select(F.explode("first").alias("shingle"), "doc_id", "n")
+    keys = single.select(F.posexplode("first").alias("at", "shingle"), "doc_id", "n")
     shared = keys.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1")
     keys = stored(keys.join(shared.select("shingle"), "shingle"), "shared_shingles")
 
+    def fits(a: str, b: str) -> Column:
+        """Whether a pair can be similar if it has no shingle in common before this one."""
+        rest = F.least(F.col(f"{a}n") - F.col(f"{a}at"), F.col(f"{b}n") - F.col(f"{b}at"))
+        return rest * (100 + percent) >= percent * (F.col(f"{a}n") + F.col(f"{b}n"))
+
     def verified(pairs: DataFrame) -> DataFrame:
         left, right = (points.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"counts_{c}")) for c in "ab")
         bound = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
@@ -144,17 +155,16 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         return similar(stored(within.select("a", "b"), "near_pairs"), texts, size, percent)
 
     # First everything with the smallest id of its candidate group, then what is still apart.
-    centres = keys.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("centre"))
-    star = keys.join(centres, "shingle").where("doc_id != centre.doc_id").select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b"))
+    centres = keys.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "at")).alias("centre"))
+    star = keys.join(centres, "shingle").where((F.col("doc_id") != F.col("centre.doc_id")) & fits("", "centre.")).select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b"))
     links = stored(verified(star), "star_links")
     labels = connected(links)
-    labelled = keys.join(labels, keys["doc_id"] == labels["id"], "left").select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+    labelled = keys.join(labels, keys["doc_id"] == labels["id"], "left").select("shingle", "doc_id", "n", "at", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
     apart = stored(labelled.join(mixed, "shingle"), "apart")
-    left, right = (apart.select("shingle", F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("component").alias(f"component_{c}")) for c in "ab")
-    sizes = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
-    across = left.join(right, "shingle").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & sizes)
-    labels = connected(links.union(verified(across.select("a", "b"))))
+    left, right = (apart.select("shingle", F.struct("doc_id", "n", "at", "component").alias(c)) for c in "ab")
+    across = left.join(right, "shingle").where((F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & fits("a.", "b."))
+    labels = connected(links.union(verified(across.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))))
     return members.join(labels, members["class_id"] == labels["id"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id"))
 
 
