@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.settings import run_folder
+
 # Default bucket of line numbers for per-file scans.
 LINE_BLOCK = 100_000
 
@@ -34,10 +36,16 @@ def balanced_buckets(
     spans consecutive buckets in order.  Use this when the ordering column
     has no natural bound per bucket (event times with bursts), and
     ``line_block`` when it has (distinct line numbers).
+
+    The bounds come from a sample, so computing the rows again could number
+    them differently.  They are therefore written once, to the shared
+    checkpoint folder, and every later step reads the same buckets.
     """
     cols = [*keys, *order]
     ranged = df.repartitionByRange(num, *cols) if num else df.repartitionByRange(*cols)
-    return ranged.withColumn(out, F.spark_partition_id())
+    path = run_folder(df.sparkSession, "range_buckets")
+    ranged.withColumn(out, F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def carry_forward(

@@ -9,6 +9,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loglens.operators.ranking import top_k_with_ties
@@ -89,3 +90,19 @@ def test_balanced_buckets_split_a_burst(spark):
     sizes = balanced_buckets(df, ["host"], ["t", "seq"], num=8).groupBy("_rb").count().collect()
     assert len(sizes) >= 6
     assert max(r["count"] for r in sizes) <= 2 * 4200 / len(sizes)
+
+
+def test_carry_over_range_buckets_is_a_plain_lag(spark):
+    # The extra column is needed by one branch of the scan only.
+    df = spark.range(0, 30_000, 1, 6).select(
+        F.when(F.col("id") % 3 == 0, "g").otherwise("h").alias("host"),
+        F.pmod(F.xxhash64("id"), F.lit(5_000)).alias("t"),
+        F.col("id").alias("seq"),
+        F.concat(F.lit("row "), F.col("id")).alias("extra"),
+    )
+    bucketed = balanced_buckets(df, ["host"], ["t", "seq"], num=8)
+    assert bucketed.select("_rb").distinct().count() == 8
+    got = carry_forward(bucketed, ["host"], ["t", "seq"], F.col("seq"), F.col("_rb"), "before")
+    plain = df.withColumn("before", F.lag("seq").over(Window.partitionBy("host").orderBy("t", "seq")))
+    columns = ["host", "t", "seq", "extra", "before"]
+    assert sorted(got.select(columns).collect(), key=lambda r: r.seq) == sorted(plain.select(columns).collect(), key=lambda r: r.seq)
