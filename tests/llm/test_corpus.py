@@ -95,6 +95,14 @@ def test_line_runs(spark):
     assert [deeper[i]["n_deleted"] for i in range(len(texts))] == [0, 0, 0, 0, 0, 0, 3, 3]
 
 
+def test_long_lines_are_runs(spark):
+    long, short = (" ".join(f"w{i}" for i in range(n)) for n in (50, 49))
+    texts = [f"a\n{long}\nb\n{short}", f"c\n{long}\nd", f"e\n{short}\nf", long, f"{long} \ng"]
+    got = by_id(lines.delete_repeated_lines(spark.createDataFrame(enumerate(texts), "doc_id int, text string")))
+    assert [got[i]["text"] for i in range(len(texts))] == [texts[0], "c\nd", texts[2], "", texts[4]]
+    assert [got[i]["n_deleted"] for i in range(len(texts))] == [0, 1, 0, 1, 0]
+
+
 def test_benchmark_passages_equal_plain_search(spark, docs, rows, odd):
     items = duckdb.sql(f"SELECT item_id, text FROM '{odd}/benchmark.parquet' WHERE item_id IS NOT NULL").fetchall() + [(-1, "Word5, WORD6 word7"), (-2, None), (-3, "ab" * 300 + "word0")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
