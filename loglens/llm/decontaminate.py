@@ -96,7 +96,7 @@ class FMIndex:
         return phrase, at
 
 
-def item_phrases(items: list[tuple[str, str | None]]) -> tuple[dict[bytes, int], list[tuple[np.ndarray, np.ndarray]]]:
+def item_phrases(items: list[tuple[str | None, str | None]]) -> tuple[dict[bytes, int], list[tuple[np.ndarray, np.ndarray]]]:
     """Symbols of all words, from 2, and for each length the phrases and the items they are from."""
     symbols: dict[bytes, int] = {}
     by_length: dict[int, list[tuple[int, list[int]]]] = {}
@@ -108,9 +108,9 @@ def item_phrases(items: list[tuple[str, str | None]]) -> tuple[dict[bytes, int],
     return symbols, [(np.array([p for _, p in found]), np.array([n for n, _ in found])) for found in by_length.values()]
 
 
-def search_benchmark(items: list[tuple[str, str | None]], text: Column) -> Column:
-    """Words, merged spans of words in benchmark phrases, and the items they are from."""
-    names = np.array([str(name) for name, _ in items], object)
+def search_benchmark(items: list[tuple[str | None, str | None]], text: Column) -> Column:
+    """Words, merged spans of words in benchmark phrases, and the ids of the items they are from."""
+    names = np.array([name for name, _ in items], object)
     symbols, phrases = item_phrases(items)
     shortest = min((p.shape[1] for p, _ in phrases), default=0)
 
@@ -152,7 +152,7 @@ def search_benchmark(items: list[tuple[str, str | None]], text: Column) -> Colum
         for own, text in zip(spans, batch, strict=True):
             places = [m.span() for m in WORD.finditer(text)] if own else []
             own[:] = [{"first": a, "end": b, "start_char": places[a][0], "end_char": places[b - 1][1]} for a, b in own]
-        return pd.DataFrame({"n_words": [len(t) for t in texts], "spans": spans, "items": [sorted(f) for f in found]})
+        return pd.DataFrame({"n_words": [len(t) for t in texts], "spans": spans, "items": [sorted(f - {None}) for f in found]})
 
     return search(text)
 
@@ -163,14 +163,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Items are taken in blocks of about ``PHRASE_WORDS`` words, so that what a
     task holds doesn't grow with the benchmark.  NULL and empty texts have no
     words, items without words don't occur, and repeated items count once for
-    each id.  An existing column ``passages`` is replaced.
+    each id.  Items without an id are searched too, but not listed.  An existing column ``passages`` is replaced.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id IS NOT NULL").distinct()
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = size // (5 * PHRASE_WORDS) + 1
     found = []
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text")
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text")
         found.append(search_benchmark([tuple(r) for r in own.collect()], F.col("text")))
     return docs.withColumn("passages", F.array(*found))
 

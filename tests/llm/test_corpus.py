@@ -104,7 +104,7 @@ def test_long_lines_are_runs(spark):
 
 
 def test_benchmark_passages_equal_plain_search(spark, docs, rows, odd):
-    items = duckdb.sql(f"SELECT item_id, text FROM '{odd}/benchmark.parquet' WHERE item_id IS NOT NULL").fetchall() + [(-1, "Word5, WORD6 word7"), (-2, None), (-3, "ab" * 300 + "word0")]
+    items = duckdb.sql(f"SELECT item_id, text FROM '{odd}/benchmark.parquet'").fetchall() + [(-1, "Word5, WORD6 word7"), (-2, None), (-3, "ab" * 300 + "word0"), (None, "word20 word21"), (None, None)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = by_id(decontaminate.find_benchmark_passages(docs, benchmark))
     phrases = defaultdict(set)
@@ -112,7 +112,7 @@ def test_benchmark_passages_equal_plain_search(spark, docs, rows, odd):
         own = decontaminate.words(text)
         size = min(10, len(own))
         for i in range(len(own) - size + 1 if own else 0):
-            phrases[tuple(own[i : i + size])].add(str(item))
+            phrases[tuple(own[i : i + size])].add(item)
     sizes = {len(p) for p in phrases}
     for doc_id, text, *_ in rows:
         own, hit, found = decontaminate.words(text), set(), set()
@@ -123,7 +123,7 @@ def test_benchmark_passages_equal_plain_search(spark, docs, rows, odd):
                     found |= names
         passages = got[doc_id]["passages"][0]
         assert {i for s in passages["spans"] for i in range(s["first"], s["end"])} == hit
-        assert set(passages["items"]) == found
+        assert set(passages["items"]) == {str(item) for item in found if item is not None}
     clean = decontaminate.cut_benchmark_passages(docs, benchmark)
     assert all(not p["spans"] for r in decontaminate.find_benchmark_passages(clean.where("doc_id = 10007"), benchmark).collect() for p in r["passages"])
 
