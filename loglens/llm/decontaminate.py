@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import documents
+from loglens.llm.common import document_key, documents, stored
 
 PHRASE = 10  # words; a shorter item is one phrase
 PHRASE_WORDS = 1_000_000  # words of benchmark items that are searched for at a time
@@ -157,22 +158,36 @@ def search_benchmark(items: list[tuple[str | None, str | None]], text: Column) -
     return search(text)
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Add ``passages``: for each block of benchmark items what :func:`search_benchmark` finds.
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRASE_WORDS) -> DataFrame:
+    """Add ``passages``: what :func:`search_benchmark` finds of one block of items, then of each other block that occurs.
 
-    Items are taken in blocks of about ``PHRASE_WORDS`` words, so that what a
-    task holds doesn't grow with the benchmark.  NULL and empty texts have no
-    words, items without words don't occur, and repeated items count once for
-    each id.  Items without an id are searched too, but not listed.  An existing column ``passages`` is replaced.
+    Items are taken in blocks of about ``phrase_words`` words.  Each block is
+    searched by a job of its own, which stores what it finds before the next
+    block is read, so that what the driver and a task hold doesn't grow with
+    the benchmark.  The last block is searched when the result is used.
+
+    NULL and empty texts have no words, items without words don't occur, and
+    repeated items count once for each id.  Items without an id are searched
+    too, but not listed.  An existing column ``passages`` is replaced.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    blocks = size // (5 * PHRASE_WORDS) + 1
-    found = []
-    for block in range(blocks):
+    blocks = size // (5 * phrase_words) + 1
+
+    def search(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text")
-        found.append(search_benchmark([tuple(r) for r in own.collect()], F.col("text")))
-    return docs.withColumn("passages", F.array(*found))
+        return search_benchmark([tuple(r) for r in own.collect()], F.col("text"))
+
+    if blocks == 1:
+        return docs.withColumn("passages", F.array(search(0)))
+    keyed = docs.withColumn("_key", document_key())
+    found = []
+    for block in range(blocks - 1):
+        occurring = F.filter(F.array(search(block)), lambda passage: F.size(passage["spans"]) > 0)
+        found.append(stored(keyed.select("_key", F.explode(occurring).alias("passage")), "passages"))
+    others = reduce(DataFrame.union, found).groupBy("_key").agg(F.collect_set("passage").alias("_others"))
+    passages = F.concat(F.array(search(blocks - 1)), F.coalesce("_others", F.array()))
+    return keyed.join(others, "_key", "left").withColumn("passages", passages).drop("_key", "_others")
 
 
 def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

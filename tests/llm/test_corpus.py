@@ -128,6 +128,23 @@ def test_benchmark_passages_equal_plain_search(spark, docs, rows, odd):
     assert all(not p["spans"] for r in decontaminate.find_benchmark_passages(clean.where("doc_id = 10007"), benchmark).collect() for p in r["passages"])
 
 
+def test_benchmark_blocks_are_searched_one_by_one(spark, monkeypatch):
+    items = [(i, " ".join(f"item{i}word{k}" for k in range(12))) for i in range(8)] + [(None, "no id")]
+    texts = [None, "", "nothing", " and ".join(t for _, t in items), items[3][1], items[3][1]]
+    docs = spark.createDataFrame([(None if i == 5 else i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    steps = []
+    search, store = decontaminate.search_benchmark, decontaminate.stored
+    monkeypatch.setattr(decontaminate, "search_benchmark", lambda own, text: steps.append(len(own)) or search(own, text))
+    monkeypatch.setattr(decontaminate, "stored", lambda df, job: steps.append("stored") or store(df, job))
+    got = decontaminate.find_benchmark_passages(docs, benchmark, phrase_words=50).collect()
+    assert len(steps) > 3 and set(steps[1::2]) == {"stored"} and sum(steps[::2]) == len(items)
+    found = {r["doc_id"]: sorted(i for p in r["passages"] for i in p["items"]) for r in got}
+    assert found == {0: [], 1: [], 2: [], 3: list("01234567"), 4: ["3"], None: ["3"]}
+    clean = by_id(decontaminate.cut_benchmark_passages(docs, benchmark))
+    assert clean[3]["text"].split() == ["and"] * 8
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     got = by_id(jaccard.near_duplicates(docs, 4, 85))
     sets = {}
