@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import documents, likely_among, stored
+from loglens.llm.common import document_key, documents, likely_among, stored
 
 SHINGLE = 5  # words
 PERCENT = 80  # least intersection in percent of the union
@@ -83,7 +83,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs ``(a, b)`` whose texts are similar."""
+    """Those of the pairs ``(a, b)`` whose texts are similar; ``key_a`` and ``key_b`` say which texts."""
 
     @F.pandas_udf("boolean")
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -98,10 +98,10 @@ def similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
 
     sides = []
     for c in "ab":
-        side = texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-        sides.append(likely_among(side, pairs, c))
+        side = texts.select(F.col("key").alias(f"key_{c}"), F.col("text").alias(f"text_{c}"))
+        sides.append(likely_among(side, pairs, f"key_{c}"))
     left, right = sides
-    return pairs.join(left, "a").join(right, "b").where(linked("text_a", "text_b")).select("a", "b")
+    return pairs.join(left, "key_a").join(right, "key_b").where(linked("text_a", "text_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -110,10 +110,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     Two documents link when their sets' intersection has at least ``percent``
     of the union; ``component_id`` is the smallest id reachable by links.
     Texts without words and NULL link with nothing.  Rows with equal ids are
-    one document if their texts are equal; rows without an id link with
-    nothing.
+    one document if their texts are equal, and separate documents if not; rows
+    without an id link with nothing.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select(document_key().alias("key"), "text")
     frequent, holders = frequent_shingles(texts, size)
     # The last entry stands for all that isn't found.
     known, holders = np.append(frequent, ~np.uint64(0)), np.append(holders, 0)
@@ -132,14 +132,14 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
             rows.append((len(own), own.sum().view(np.int64), (mixed ^ (mixed >> np.uint64(31))).sum().view(np.int64), first.view(np.int64), counts))
         return pd.DataFrame(rows, columns=["n", "low", "high", "first", "counts"])
 
-    sets = stored(texts.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*"), "shingle_sets")
-    # Equal sets are one from here on.
+    sets = stored(texts.select("key", describe("text").alias("set")).select("key", "set.*"), "shingle_sets")
+    # Equal sets are one class from here on; its number is fixed once it is stored.
     same = ["n", "low", "high"]
-    classes = sets.where("n > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    members = stored(sets.select("doc_id", *same).join(classes, same, "left").select("doc_id", "n", F.coalesce("class_id", "doc_id").alias("class_id")), "set_classes")
-    single = sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    points = stored(single.select("doc_id", "n", "counts"), "shingle_points")
-    keys = single.select(F.posexplode("first").alias("at", "shingle"), "doc_id", "n")
+    classes = sets.where("n > 0 AND key.id IS NOT NULL").groupBy(*same).agg(F.min("key").alias("key"))
+    classes = stored(classes.withColumn("class", F.monotonically_increasing_id()), "set_classes")
+    single = sets.join(classes.select("key", "class"), "key").dropDuplicates(["key"])
+    points = stored(single.select("class", "key", "n", "counts"), "shingle_points")
+    keys = single.select(F.posexplode("first").alias("at", "shingle"), "class", "n")
     shared = keys.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1")
     keys = stored(keys.join(shared.select("shingle"), "shingle"), "shared_shingles")
 
@@ -149,23 +149,29 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         return rest * (100 + percent) >= percent * (F.col(f"{a}n") + F.col(f"{b}n"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        left, right = (points.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"counts_{c}")) for c in "ab")
+        left, right = (points.select(F.col("class").alias(c), F.col("key").alias(f"key_{c}"), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"counts_{c}")) for c in "ab")
         bound = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
         within = pairs.distinct().join(left, "a").join(right, "b").where(bound * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b")))
-        return similar(stored(within.select("a", "b"), "near_pairs"), texts, size, percent)
+        return similar(stored(within.select("a", "b", "key_a", "key_b"), "near_pairs"), texts, size, percent)
 
-    # First everything with the smallest id of its candidate group, then what is still apart.
-    centres = keys.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "at")).alias("centre"))
-    star = keys.join(centres, "shingle").where((F.col("doc_id") != F.col("centre.doc_id")) & fits("", "centre.")).select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b"))
+    # First everything with the first class of its candidate group, then what is still apart.
+    centres = keys.groupBy("shingle").agg(F.min(F.struct("class", "n", "at")).alias("centre"))
+    star = keys.join(centres, "shingle").where((F.col("class") != F.col("centre.class")) & fits("", "centre.")).select(F.col("centre.class").alias("a"), F.col("class").alias("b"))
     links = stored(verified(star), "star_links")
     labels = connected(links)
-    labelled = keys.join(labels, keys["doc_id"] == labels["id"], "left").select("shingle", "doc_id", "n", "at", F.coalesce("component", "doc_id").alias("component"))
+    labelled = keys.join(labels, keys["class"] == labels["id"], "left").select("shingle", "class", "n", "at", F.coalesce("component", "class").alias("component"))
     mixed = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
     apart = stored(labelled.join(mixed, "shingle"), "apart")
-    left, right = (apart.select("shingle", F.struct("doc_id", "n", "at", "component").alias(c)) for c in "ab")
-    across = left.join(right, "shingle").where((F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & fits("a.", "b."))
-    labels = connected(links.union(verified(across.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))))
-    return members.join(labels, members["class_id"] == labels["id"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id"))
+    left, right = (apart.select("shingle", F.struct("class", "n", "at", "component").alias(c)) for c in "ab")
+    across = left.join(right, "shingle").where((F.col("a.class") < F.col("b.class")) & (F.col("a.component") != F.col("b.component")) & fits("a.", "b."))
+    labels = connected(links.union(verified(across.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")))))
+    # Components are named by their smallest document id.
+    linked = labels.join(classes, labels["id"] == classes["class"]).select("class", "component", F.col("key.id").alias("least"))
+    smallest = linked.groupBy("component").agg(F.min("least").alias("smallest"))
+    named = linked.join(smallest, "component").select("class", "smallest")
+    named = classes.join(named, "class", "left").select(*same, F.coalesce("smallest", "key.id").alias("component_id"))
+    members = sets.select(F.col("key.id").alias("doc_id"), *same).join(named, same, "left")
+    return members.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,6 +145,13 @@ def test_benchmark_blocks_are_searched_one_by_one(spark, monkeypatch):
     assert clean[3]["text"].split() == ["and"] * 8
 
 
+def test_near_duplicates_of_rows_that_share_an_id(spark):
+    one, other = (" ".join(f"{w}{i}" for i in range(100)) for w in ("a", "b"))
+    rows = [(1, one), (1, other), (1, other), (2, one + " more"), (3, other + " more"), (4, "alone")]
+    got = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     got = by_id(jaccard.near_duplicates(docs, 4, 85))
     sets = {}
