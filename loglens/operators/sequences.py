@@ -48,6 +48,28 @@ def balanced_buckets(
     return df.sparkSession.read.parquet(path)
 
 
+def number_rows(df: DataFrame, order: Sequence[Column], out: str = "pos", first: int = 1) -> DataFrame:
+    """Add ``out``: the place of each row in ``order`` over all rows, without gaps.
+
+    No task sorts more than one range of rows: Spark samples the rows to cut the
+    order into ranges of about equal size, each task sorts one, and a running
+    total over one count per range gives the offsets.  The rows are written
+    once, so that each keeps its number however often the result is read.  Rows
+    that are equal in ``order`` get different numbers, but fall into one range.
+    """
+    path = run_folder(df.sparkSession, "numbered_rows")
+    # In a sorted range the generated id counts up from the number of the range times 2^33.
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_id", 33))
+    sizes = rows.groupBy("_range").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    # One row for each range, so at most as many as a shuffle has partitions.
+    offsets = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_offset"))
+    place = F.col("_offset") + F.col("_id").bitwiseAND((1 << 33) - 1) + first
+    return rows.join(F.broadcast(offsets), "_range").withColumn(out, place).drop("_range", "_id", "_offset")
+
+
 def carry_forward(
     df: DataFrame,
     keys: Sequence[str],
