@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,16 @@ def _lists(values: np.ndarray, lengths) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(values))
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed with the bytes of equal weight next to each other."""
+    return zstandard.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(raw.reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _flat(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
@@ -61,7 +72,7 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([first + n_chunks]), pa.array([ids], pa.list_(pa.int64())), _lists(np.array(learn, bool), [len(ids)]),
-                _lists(np.array(lengths, np.int32), [len(ids)]), _lists(hashes, [len(hashes)]), _lists(np.array(tokens, np.int32), [len(tokens)]),
+                _lists(np.array(lengths, np.int32), [len(ids)]), pa.array([_packed(hashes)]), pa.array([_packed(np.array(tokens))]),
             ],
             ["chunk", "ids", "learn", "lengths", "words", "tokens"],
         )
@@ -118,16 +129,18 @@ def _questions(order: int, n_buckets: int):
                 number, _, learn, lengths, words, tokens = (column.slice(i, 1) for column in batch.columns)
                 lengths = lengths.flatten().to_numpy()
                 learns = np.repeat(learn.flatten().to_numpy(zero_copy_only=False), lengths).astype(np.int64)
-                for n, keys in enumerate(_Chunk(words.flatten().to_numpy(), tokens.flatten().to_numpy(), lengths, order).grams, 1):
+                for n, keys in enumerate(_Chunk(_unpacked(words[0].as_py()), _unpacked(tokens[0].as_py()), lengths, order).grams, 1):
                     ranks, begins = _distinct(keys)
                     bucket = ((keys[ranks[begins]] >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
-                    held, sizes = np.unique_counts(bucket)
+                    held, cuts = np.unique(bucket, return_index=True)
+                    distinct = np.split(keys[ranks[begins]].view(np.int64), cuts[1:])
+                    counts = np.split(np.add.reduceat(learns[ranks], begins), cuts[1:])
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(np.full(len(held), n, np.int32)), pa.array(held.astype(np.int64)), pa.array(np.full(len(held), number[0].as_py())),
-                            _lists(keys[ranks[begins]].view(np.int64), sizes), _lists(np.add.reduceat(learns[ranks], begins), sizes),
+                            pa.array([_packed(np.diff(part, prepend=0)) for part in distinct]), pa.array([_packed(part) for part in counts]),
                         ],
-                        ["n", "bucket", "chunk", "keys", "counts"],
+                        ["n", "bucket", "chunk", "steps", "counts"],
                     )
 
     return ask
@@ -139,7 +152,9 @@ def _answers(asked: pa.Table) -> pa.Table:
     ``first`` marks each n-gram for one of the chunks that learn from it, and
     ``histogram`` counts those marked by their frequency.
     """
-    keys, counts = _flat(asked["keys"]), _flat(asked["counts"])
+    parts = [np.cumsum(_unpacked(steps.as_py())) for steps in asked["steps"]]
+    lengths = np.array([len(part) for part in parts])
+    keys, counts = np.concatenate(parts), np.concatenate([_unpacked(part.as_py()) for part in asked["counts"]])
     order, begins = _distinct(keys)
     sizes = np.diff(np.append(begins, len(keys)))
     totals = np.empty_like(counts)
@@ -148,7 +163,6 @@ def _answers(asked: pa.Table) -> pa.Table:
     key = np.repeat(np.arange(len(begins)), sizes)[learned]
     first = np.zeros(len(keys), bool)
     first[order[learned][np.append(True, key[1:] != key[:-1])[: len(key)]]] = True
-    lengths = np.diff(asked["keys"].combine_chunks().offsets.to_numpy())
     row = np.repeat(np.arange(len(lengths)), lengths)[first]
     histogram = np.zeros((len(lengths), HISTOGRAM), np.int64)
     np.add.at(histogram, (row, 0), 1)
@@ -157,7 +171,7 @@ def _answers(asked: pa.Table) -> pa.Table:
     return pa.table(
         {
             "n": asked["n"], "bucket": asked["bucket"], "chunk": asked["chunk"],
-            "totals": _lists(totals, lengths), "first": _lists(first, lengths), "histogram": _lists(histogram.ravel(), [HISTOGRAM] * len(lengths)),
+            "totals": [_packed(part) for part in np.split(totals, np.cumsum(lengths)[:-1])], "first": _lists(first, lengths), "histogram": _lists(histogram.ravel(), [HISTOGRAM] * len(lengths)),
         }
     )
 
@@ -205,7 +219,7 @@ def _scores(order: int, n_tokens: int, n_texts: int, histograms: list[list[int]]
 
     def score(coded: pa.Table, answers: pa.Table) -> pa.Table:
         lengths = _flat(coded["lengths"])
-        chunk = _Chunk(_flat(coded["words"]), _flat(coded["tokens"]), lengths, order)
+        chunk = _Chunk(_unpacked(coded["words"][0].as_py()), _unpacked(coded["tokens"][0].as_py()), lengths, order)
         answers = answers.sort_by([("n", "ascending"), ("bucket", "ascending")])
         of = np.full(len(chunk.grams[0]), n_tokens)
         found = np.full(len(of), math.log10(unseen))
@@ -216,7 +230,7 @@ def _scores(order: int, n_tokens: int, n_texts: int, histograms: list[list[int]]
             mine = answers.filter(pc.equal(answers["n"], n + 1))
             ranks, begins = _distinct(chunk.grams[n])
             counts = np.empty(len(of), np.int64)
-            counts[ranks] = np.repeat(_flat(mine["totals"]), np.diff(np.append(begins, len(ranks))))
+            counts[ranks] = np.repeat(np.concatenate([_unpacked(part.as_py()) for part in mine["totals"]]), np.diff(np.append(begins, len(ranks))))
             here = probability(n, counts, of)
             seen = counts > 0
             if n == 0:
@@ -286,14 +300,14 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
     nothing to learn from all scores are 0.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce("text", F.lit("")).alias("text"))
-    coded = stored(texts.mapInArrow(_code, "chunk long, ids array<long>, learn array<boolean>, lengths array<int>, words array<long>, tokens array<int>"), "katz_texts")
+    coded = stored(texts.mapInArrow(_code, "chunk long, ids array<long>, learn array<boolean>, lengths array<int>, words binary, tokens binary"), "katz_texts")
     sizes = coded.select(F.explode(F.arrays_zip("learn", "lengths")).alias("text")).groupBy("text.learn").agg(F.sum("text.lengths"), F.count("*"))
     by_use = {row[0]: row[1:] for row in sizes.collect()}
     n_tokens, n_texts = by_use.get(True, (0, 0))
     n_buckets = sum(n for n, _ in by_use.values()) // BUCKET + 1
 
-    questions = coded.mapInArrow(_questions(order, n_buckets), "n int, bucket long, chunk long, keys array<long>, counts array<long>")
-    answer = "n int, bucket long, chunk long, totals array<long>, first array<boolean>, histogram array<long>"
+    questions = coded.mapInArrow(_questions(order, n_buckets), "n int, bucket long, chunk long, steps binary, counts binary")
+    answer = "n int, bucket long, chunk long, totals binary, first array<boolean>, histogram array<long>"
     answers = stored(questions.groupBy("n", "bucket").applyInArrow(_answers, answer), "katz_counts")
     histograms = [[0] * HISTOGRAM for _ in range(order)]
     for n, times, total in answers.select("n", F.posexplode("histogram")).groupBy("n", "pos").agg(F.sum("col")).collect():
