@@ -143,6 +143,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def file_name_date(path: Column | str) -> Column:
+    """The date ``yyyy-MM-dd`` right before the ``.log`` that ends a path; NULL if missing or not a real date."""
+    return F.regexp_extract(_col(path), r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.log\z", 1).try_cast("date")
+
+
 def event_time(log_date: Column | str, clock_ms: Column | str) -> Column:
     """UTC instant of ``log_date`` plus a clock given in milliseconds."""
     d = _col(log_date)

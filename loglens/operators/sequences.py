@@ -70,6 +70,21 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "pos", first:
     return rows.join(F.broadcast(offsets), "_range").withColumn(out, place).drop("_range", "_id", "_offset")
 
 
+def running_total(df: DataFrame, pos: str, amount: Column, out: str, block: int = LINE_BLOCK) -> DataFrame:
+    """Add ``out``: the sum of ``amount`` over all rows up to and including each one.
+
+    ``pos`` numbers the rows without gaps, as :func:`number_rows` does.  Sums run
+    inside blocks of ``block`` rows and over one total per block.  ``df`` is
+    read twice, so it should be a stored table.
+    """
+    rows = df.withColumn("_amount", amount).withColumn("_block", line_block(pos, block))
+    totals = rows.groupBy("_block").agg(F.sum("_amount").alias("_total"))
+    before = F.sum("_total").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("_block", F.coalesce(before, F.lit(0)).alias("_before"))
+    inside = F.sum("_amount").over(Window.partitionBy("_block").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0))
+    return rows.join(offsets, "_block").withColumn(out, F.col("_before") + inside).drop("_block", "_amount", "_before")
+
+
 def carry_forward(
     df: DataFrame,
     keys: Sequence[str],

@@ -38,6 +38,34 @@ def write_daily_logs(lines: DataFrame, path: str, date_col: str = "log_date") ->
     )
 
 
+# Part names hold at least five digits, so more files than this would not sort by name.
+MOST_FILES = 100_000
+
+
+def write_line_files(lines: DataFrame, path: str, lines_per_file: int = 1_000_000) -> None:
+    """Write ``line`` as text files that give the lines in the order of ``pos`` when read by name.
+
+    ``pos`` numbers the lines from 1 without gaps.
+    """
+    n = lines.agg(F.coalesce(F.max("pos"), F.lit(0))).first()[0]
+    n_files = min(-(-n // lines_per_file) or 1, MOST_FILES)
+    part = F.floor((F.col("pos") - 1) * n_files / max(n, 1)).cast("int")
+    placed = lines.select("line", "pos").repartitionById(n_files, part).sortWithinPartitions("pos")
+    placed.select("line").write.option("lineSep", "\n").text(path)
+
+
+def write_line_folders(lines: DataFrame, folder: str, path: str) -> None:
+    """Write ``line`` as one text file for each value of ``folder``, lines in the order of ``pos``.
+
+    ``folder`` counts from 0; the file of value 7 lies in ``<folder>=7``.  Each
+    task writes whole files, one after the other.
+    """
+    n = lines.agg(F.coalesce(F.max(folder), F.lit(-1))).first()[0] + 1
+    n_tasks = max(min(n, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 1)
+    placed = lines.select("line", "pos", folder).repartitionById(n_tasks, (F.col(folder) % n_tasks).cast("int"))
+    placed.sortWithinPartitions(folder, "pos").select("line", folder).write.partitionBy(folder).option("lineSep", "\n").text(path)
+
+
 def read_daily_logs(spark: SparkSession, path: str, from_date=None, to_date=None) -> DataFrame:
     """Read a daily store; a date range prunes the folders that are listed and read."""
     df = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
