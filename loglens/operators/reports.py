@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
@@ -92,6 +92,33 @@ def distribution_rows(
     return kept.select("bin", "level", "instance")
 
 
+def counted_instances(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, n, counts)``: each group's rows and its distinct instances with their counts, sorted.
+
+    Equal instances are counted before the shuffle, so a million copies reach
+    it as one row from each task, and a group holds no instance twice.
+    """
+    distinct = rows.groupBy(*keys, "instance").agg(F.count("*").alias("count"))
+    return distinct.groupBy(*keys).agg(
+        F.sum("count").alias("n"), F.sort_array(F.collect_list(F.struct("instance", "count"))).alias("counts")
+    )
+
+
+def repeated_instances(counts: Column | str) -> Column:
+    """The sorted list of instances that ``counts`` stands for, duplicates included."""
+    return F.flatten(F.transform(counts, lambda c: F.array_repeat(c["instance"], c["count"].cast("int"))))
+
+
+def distribution_lists(
+    lines: DataFrame,
+    pattern: str = DEFAULTS.pattern,
+    level_pattern: str = DEFAULTS.level_pattern,
+) -> DataFrame:
+    """:func:`distribution_report` in any row order, for writers that sort."""
+    counted = counted_instances(distribution_rows(lines, pattern, level_pattern), ["bin", "level"])
+    return counted.select("bin", "level", "n", repeated_instances("counts").alias("instances"))
+
+
 def distribution_report(
     lines: DataFrame,
     pattern: str = DEFAULTS.pattern,
@@ -99,18 +126,10 @@ def distribution_report(
 ) -> DataFrame:
     """``(bin, level, n, instances)``: instances sorted by code point, duplicates kept.
 
-    The list of a group holds every matching line of that minute and level,
-    so it grows with the input; ``capped_distribution_report`` bounds it.
+    The list is written out only in the result.  It still has an entry for
+    every matching line; ``capped_distribution_report`` bounds it.
     """
-    return (
-        distribution_rows(lines, pattern, level_pattern)
-        .groupBy("bin", "level")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sort_array(F.collect_list("instance")).alias("instances"),
-        )
-        .orderBy("bin", "level")
-    )
+    return distribution_lists(lines, pattern, level_pattern).orderBy("bin", "level")
 
 
 def capped_distribution_report(
@@ -160,9 +179,10 @@ def capped_distribution_report(
     )
 
 
-def render_distribution(dist: DataFrame, sep: str = DEFAULTS.separator) -> DataFrame:
-    """``(key, value)``: key ``bin level``, value ``n => a===>b`` in list order."""
+def render_distribution(dist: DataFrame, sep: str = DEFAULTS.separator, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, key, value)``: key ``bin level``, value ``n => a===>b`` in list order."""
     return dist.select(
+        *by,
         F.concat_ws(" ", "bin", "level").alias("key"),
         F.concat(F.col("n").cast("string"), F.lit(" => "), F.array_join("instances", sep)).alias("value"),
     )

@@ -22,6 +22,7 @@ from loglens.operators.lines import (
     with_instance,
     with_level,
 )
+from loglens.operators.reports import counted_instances, repeated_instances
 from loglens.operators.sequences import balanced_buckets, carry_forward
 from loglens.plans import sql_parts as S
 from loglens.sources.tables import app_log, log_files
@@ -229,15 +230,12 @@ def dated_bin_level_distribution(spark: SparkSession, data_dir: str) -> DataFram
     """Per file date, minute bin and level: distinct lines with an instance and their sorted instances.
 
     The minute distribution with calendar days kept apart (lines of unlisted
-    or undated files are left out).  Groups are bounded by dates x 1,440 x
-    levels, so their lists stay in a hash-based aggregate.
+    or undated files are left out).
     """
     lines = _lines_with_files(spark, data_dir, "inner").where(F.col("log_date").isNotNull())
     kept = only_with_level(only_with_instance(only_with_minute(lines)))
-    return kept.groupBy("log_date", "bin", "level").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sort_array(F.collect_list("instance")).alias("instances"),
-    )
+    counted = counted_instances(kept, ["log_date", "bin", "level"])
+    return counted.select("log_date", "bin", "level", "n", repeated_instances("counts").alias("instances"))
 
 
 # The same results stated in DuckDB SQL over the tables (as views), for the tests.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loglens.functions import columns as C
 from loglens.operators.enrich import BROADCAST_ROW_LIMIT, attach_files, file_dates
 from loglens.operators.lines import dedupe_lines, only_with_level, with_instance, with_level, with_minute
-from loglens.operators.reports import distribution_report
+from loglens.operators.reports import distribution_lists
 from loglens.plans import parsed as P
 from loglens.plans import sql_parts as S
 from loglens.plans.parsed import PARSED_COLUMNS, parse_lines, quarantine_lines
@@ -188,7 +188,7 @@ def export_reports_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     spaces, so the round trip must change no character; a difference raises.
     """
     out_dir = out_dir or run_folder(spark, "export_reports_csv")
-    dist = distribution_report(app_log(spark, data_dir))
+    dist = distribution_lists(app_log(spark, data_dir))
     rows = materialize(
         spark,
         dist.select(

@@ -7,6 +7,8 @@ every stored row; the others first collapse redelivered copies to one row per
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ from loglens.sources.tables import app_log
 LOWER_TOKEN = r"[a-c][e-g][0-3]"
 TOKEN_WIDTH = 3
 
+# One pattern that matches the empty string everywhere, and single upper-case tokens.
+CUSTOM_PATTERNS = ("(ab|cd)*", "[A-Z][5-9][f-w]")
+
 
 def matching_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows holding both a level keyword and an instance, with both values."""
@@ -127,15 +132,17 @@ def instance_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def custom_pattern_match_lengths(spark: SparkSession, data_dir: str, pattern: str = "(ab|cd)*") -> DataFrame:
-    """Per level, lines where a user ``pattern`` finds a match (empty ones too).
+def custom_pattern_match_lengths(spark: SparkSession, data_dir: str, patterns: Sequence[str] = CUSTOM_PATTERNS) -> DataFrame:
+    """Per user pattern and level, lines where the pattern finds a match (empty ones too).
 
     ``max_len`` is the greatest first-match length and ``empty_matches`` the
-    lines whose first match is empty.
+    lines whose first match is empty.  All patterns are searched in one scan.
     """
-    kept = only_with_level(only_with_instance(app_log(spark, data_dir).select("line"), pattern))
-    length = C.code_points("instance")
-    return kept.groupBy("level").agg(
+    line = F.col("line")
+    lengths = F.array(*(F.struct(F.lit(p).alias("pattern"), C.code_points(C.first_match(line, p)).alias("length")) for p in dict.fromkeys(patterns)))
+    found = only_with_level(app_log(spark, data_dir).select("line")).select("level", F.explode(lengths).alias("match"))
+    length = F.col("match.length")
+    return found.where(length.isNotNull()).groupBy(F.col("match.pattern").alias("pattern"), "level").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(length).cast("bigint").alias("max_len"),
         F.count(F.when(length == 0, F.lit(1))).alias("empty_matches"),
@@ -222,10 +229,11 @@ INSTANCE_TOKEN_STATS_SQL = (
     "SELECT level, CAST(length(instance) // 3 AS BIGINT) AS tokens, "
     f"CAST(len(regexp_extract_all(instance, '{LOWER_TOKEN}')) AS BIGINT) AS lower FROM ({_BOTH})) GROUP BY level"
 )
-CUSTOM_PATTERN_MATCH_LENGTHS_SQL = (
-    "SELECT level, count(*) AS n, max(length(m)) AS max_len, count(*) FILTER (WHERE m = '') AS empty_matches "
-    f"FROM (SELECT {S.LEVEL_OF_LINE} AS level, regexp_extract(line, '(ab|cd)*', 0) AS m FROM app_log "
-    "WHERE regexp_matches(line, '(ab|cd)*')) WHERE level IS NOT NULL GROUP BY level"
+CUSTOM_PATTERN_MATCH_LENGTHS_SQL = " UNION ALL ".join(
+    f"SELECT '{p}' AS pattern, level, count(*) AS n, max(length(m)) AS max_len, count(*) FILTER (WHERE m = '') AS empty_matches "
+    f"FROM (SELECT {S.LEVEL_OF_LINE} AS level, regexp_extract(line, '{p}', 0) AS m FROM app_log "
+    f"WHERE regexp_matches(line, '{p}')) WHERE level IS NOT NULL GROUP BY level"
+    for p in CUSTOM_PATTERNS
 )
 ERROR_MENTIONS_BY_LEVEL_SQL = (
     f"SELECT {S.LEVEL_OF_LINE} AS level, count(*) AS n FROM ({S.ERROR_KEYWORD_ROWS}) GROUP BY 1"

@@ -69,7 +69,7 @@ def bin_level_distribution(spark: SparkSession, data_dir: str, out_dir: str | No
     Written as CSV with key ``bin level`` and value ``n => a===>b``.
     """
     out_dir = out_dir or run_folder(spark, "bin_level_distribution")
-    dist = materialize(spark, R.distribution_report(app_log(spark, data_dir)))
+    dist = materialize(spark, R.distribution_lists(app_log(spark, data_dir)))
     write_csv(R.render_distribution(dist.orderBy("bin", "level")), f"{out_dir}/{DEFAULTS.distribution_name}")
     return dist.orderBy("bin", "level")
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
+from loglens.plans.reports import materialize
 from loglens.settings import DEFAULTS, run_folder
 from loglens.sources.tables import report_files
 
@@ -125,6 +126,47 @@ def saved_report_miscounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+TOTAL_KEYS = ["report", "bin", "level"]
+
+
+def report_totals(counts: DataFrame, lists: DataFrame) -> DataFrame:
+    """``(report, bin, level, n, n_reports)`` of typed saved lines.
+
+    Minute counts become report ``Task2`` with a NULL level, instance lists
+    report ``Task1``, by the number of instances listed.  Lines with the same
+    text count once within a file, and ``n_reports`` counts the files that
+    contribute.
+    """
+    text = C.strip_cr("line").alias("text")
+    ranked = counts.where("valid").select("report_path", text, F.lit(DEFAULTS.ranked_bins_name).alias("report"), "bin", F.lit(None).cast("string").alias("level"), "n")
+    listed = lists.where("valid").select("report_path", text, F.lit(DEFAULTS.distribution_name).alias("report"), "bin", "level", "n")
+    once = ranked.union(listed).groupBy("report_path", "text", *TOTAL_KEYS).agg(F.max("n").alias("n"))
+    return once.groupBy(*TOTAL_KEYS).agg(F.sum("n").alias("n"), F.count_distinct("report_path").alias("n_reports"))
+
+
+def merged_totals(totals: DataFrame) -> DataFrame:
+    """One total from those of several runs, in any order or grouping.
+
+    A file's lines must all be in the same one of :func:`report_totals`.
+    """
+    return totals.groupBy(*TOTAL_KEYS).agg(F.sum("n").alias("n"), F.sum("n_reports").alias("n_reports"))
+
+
+def merge_saved_reports(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """All earlier runs' reports as one: ``(report, bin, level, n, n_reports)``.
+
+    The reports are read, not the logs.  Instance lists that were saved before
+    counting are left out, as they were saved again afterwards.  Invalid lines
+    go to a quarantine folder.
+    """
+    lines = materialize(spark, _lines_of(spark, data_dir, (BIN_COUNTS_KIND, COUNTED_LISTS_KIND)), "saved_lines")
+    counts = saved_bin_counts(lines.where(report_kind("report_path") == BIN_COUNTS_KIND))
+    lists = saved_distributions(lines.where(report_kind("report_path") == COUNTED_LISTS_KIND))
+    invalid = [typed.where("NOT valid").select("report_path", "line_no", "line") for typed in (counts, lists)]
+    invalid[0].union(invalid[1]).write.parquet(quarantine_dir or run_folder(spark, "merge_saved_reports"))
+    return report_totals(counts, lists)
+
+
 # The same results stated in DuckDB SQL over the tables (as views), for the tests.
 _SAVED_TEXT = (
     "SELECT report_path, line_no, CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) "
@@ -158,3 +200,10 @@ SAVED_REPORT_MISCOUNTS_SQL = (
     + READ_SAVED_DISTRIBUTION_SQL + ") WHERE stated_n IS NOT NULL AND (stated_n <> n OR "
     "len(list_filter(instances, lambda x: x = '')) > 0)"
 )
+MERGE_SAVED_REPORTS_SQL = (
+    "WITH t AS (SELECT report_path, line_no, CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS text FROM report_files), "
+    f"r AS (SELECT report_path, line_no, 'Task2' AS report, bin, NULL AS level, n FROM ({READ_SAVED_BIN_COUNTS_SQL}) "
+    f"UNION ALL SELECT report_path, line_no, 'Task1', bin, level, n FROM ({READ_SAVED_DISTRIBUTION_SQL}) WHERE stated_n IS NOT NULL) "
+    "SELECT report, bin, level, sum(n) AS n, count(DISTINCT report_path) AS n_reports FROM "
+    "(SELECT DISTINCT report_path, text, report, bin, level, n FROM r JOIN t USING (report_path, line_no)) GROUP BY ALL"
+)

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.columns import file_name_date
+
 
 def read_logs(spark: SparkSession, path: str, with_file: bool = True) -> DataFrame:
-    """One row per text line of the files under ``path``: ``(line, source_file)``.
+    """One row per text line of the files under ``path``: ``(line, source_file, log_date)``.
 
     Lines are split on line feeds only, so a CRLF file keeps its trailing
     carriage returns, as the raw text has them.  ``source_file`` is the path
-    of the file a line was read from.
+    of the file a line was read from, and ``log_date`` the date in its name.
+    Without ``with_file`` only ``line`` is returned.
     """
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
     cols = [F.col("value").alias("line")]
     if with_file:
-        cols.append(F.col("_metadata.file_path").alias("source_file"))
+        file = F.col("_metadata.file_path")
+        cols += [file.alias("source_file"), file_name_date(file).alias("log_date")]
     return raw.select(*cols)
 
 

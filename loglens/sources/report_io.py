@@ -50,6 +50,21 @@ def write_bounded_csv(df: DataFrame, path: str, order: list, sep: str = ",", mod
     return path
 
 
+def write_dated_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> str:
+    """Write a report as headerless CSV in one folder per ``log_date``.
+
+    Each task's rows have to be sorted by ``log_date`` first; they keep their order.
+    """
+    df.write.mode(mode).options(**CSV_OPTIONS).option("sep", sep).partitionBy("log_date").csv(path)
+    return path
+
+
+def read_dated_report_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The text lines of a report written by date: ``(log_date, report, line)``."""
+    raw = spark.read.schema("value string, log_date date").option("lineSep", "\n").text(path)
+    return raw.select("log_date", F.lit(name).alias("report"), F.col("value").alias("line"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read a headerless CSV report with a declared schema."""
     return (

@@ -97,7 +97,7 @@ def test_custom_pattern_second_run(spark, data, con):
             "WHERE level IS NOT NULL GROUP BY 1"
         ).fetchall()
     }
-    got = {r.level: (r.n, r.max_len, r.empty_matches) for r in instances.custom_pattern_match_lengths(spark, data, pattern).collect()}
+    got = {r.level: (r.n, r.max_len, r.empty_matches) for r in instances.custom_pattern_match_lengths(spark, data, [pattern, pattern]).collect()}
     assert got == want
 
 

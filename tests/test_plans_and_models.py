@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loglens.operators import reports as R
 from loglens.plans import saved
@@ -30,18 +31,30 @@ def _lines_df(spark, lines):
     return spark.createDataFrame(rows, "source_file string, line_no long, line string, received_at timestamp")
 
 
-def test_reports_stay_in_the_jvm_with_one_hash_exchange(spark):
+def test_reports_stay_in_the_jvm_with_few_exchanges(spark):
     lines = _lines_df(spark, ["12:00:00.000 [t] INFO - x"])
-    for df in (
-        R.level_count_report(lines),
-        R.max_length_report(lines),
-        R.bin_count_report(lines),
-        R.distribution_report(lines),
-        combined_aggregate(lines),
+    for df, exchanges in (
+        (R.level_count_report(lines), 1),
+        (R.max_length_report(lines), 1),
+        (R.bin_count_report(lines), 1),
+        # Equal instances are counted first, then the groups are put together.
+        (R.distribution_report(lines), 2),
+        (combined_aggregate(lines), 2),
     ):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
-        assert plan.count("Exchange hashpartitioning") == 1
+        assert plan.count("Exchange hashpartitioning") == exchanges
+
+
+def test_a_million_equal_instances_are_shuffled_as_one_row_per_task(spark):
+    line = F.lit("12:00:00.000 [t] INFO - A5fA5fA5fA5fA5f")
+    copies = spark.range(0, 1_000_000, 1, 4).select(line.alias("line"))
+    counted = R.counted_instances(R.distribution_rows(copies), ["bin", "level"])
+    observed = counted.select("n", F.size("counts").alias("size")).collect()
+    assert [(r["n"], r["size"]) for r in observed] == [(1_000_000, 1)]
+    # Both aggregates count before their exchange.
+    plan = _plan(counted)
+    assert plan.count("partial_count(1)") == 1 and plan.index("partial_count(1)") > plan.rindex("Exchange hashpartitioning")
 
 
 def test_each_regex_runs_once_per_report(spark):

@@ -5,14 +5,17 @@ Report lines and emitter settings here are made up for the test.
 
 import datetime as dt
 import re
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import synth as S
 from loglens.operators.lines import only_with_instance
 from loglens.plans import emitter, saved
 from loglens.sources.tables import EMITTER_RUNS_SCHEMA
+from tests.compare import rows_of
 
 
 def _report_rows(spark, kind, lines):
@@ -106,3 +109,19 @@ def test_sampler_output_matches_pattern(spark, pattern):
     rows = spark.range(200).select(sampler(F.lit(5), F.col("id")).alias("s")).collect()
     assert all(re.fullmatch(pattern, r.s) for r in rows)
     assert len({r.s for r in rows}) > 20
+
+
+def test_saved_reports_merge_in_any_grouping(spark, odd):
+    rows = saved._lines_of(spark, odd, ("intermediaryTask2", "Task1"))
+    kind = saved.report_kind("report_path")
+
+    def totals(part):
+        return saved.report_totals(saved.saved_bin_counts(part.where(kind == "intermediaryTask2")), saved.saved_distributions(part.where(kind == "Task1")))
+
+    whole = rows_of(totals(rows))
+    for groups in (2, 5):
+        of_file = F.pmod(F.xxhash64("report_path"), F.lit(groups))
+        parts = [totals(rows.where(of_file == i)) for i in range(groups)]
+        first = saved.merged_totals(parts[0].union(parts[1]))
+        assert rows_of(saved.merged_totals(reduce(DataFrame.union, parts[2:], first))) == whole
+    assert whole
