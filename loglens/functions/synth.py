@@ -1,41 +1,24 @@
-"""Deterministic random draws and pattern sampling as Spark expressions.
+"""Deterministic random draws, noise text and pattern instances as Spark expressions.
 
 Draws are hashes of ``(seed, row id, tag)``, not a random-number stream, so
 the same settings give the same rows whatever the partitioning or the number
 of executors.
 
-``pattern_sampler`` turns a regular expression into a Spark expression that
-builds a string matching it.  The pattern is parsed with Python's own regex
-parser (``re._parser``); only its tree is walked here.  Literals, character
-classes, ``.``, groups, alternation and bounded or unbounded repetition are
-supported; anchors produce nothing.  Unbounded repeats draw at most
-``UNBOUNDED_EXTRA`` extra copies.
+Patterns are written in a small language of tokens, see :func:`pattern_parts`.
+A pattern becomes data, a column of alphabets, so one plan serves any number of
+patterns.
 """
 
 from __future__ import annotations
 
+import re
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-try:
-    import re._constants as _c
-    import re._parser as _parser
-except ImportError:  # Python before 3.11
-    import sre_constants as _c
-    import sre_parse as _parser
-
 DRAW_SCALE = 1_000_000
-UNBOUNDED_EXTRA = 8
-# Printable ASCII without the space: codes 33 to 126.
-PRINTABLE_FIRST, PRINTABLE_COUNT = 33, 94
-
-_DIGITS = string.digits
-_WORD = string.ascii_letters + string.digits + "_"
-_SPACE = " \t"
-_ANY = "".join(chr(c) for c in range(PRINTABLE_FIRST, PRINTABLE_FIRST + PRINTABLE_COUNT))
+OPEN_REPEATS = 8  # most copies beyond the least that an open repeat draws
 
 
 def _tag(t: Column | int | str) -> Column:
@@ -58,124 +41,84 @@ def uniform(seed: Column, row: Column, *tags: Column | int | str) -> Column:
     return (draw(seed, row, *tags) % F.lit(DRAW_SCALE)) / F.lit(float(DRAW_SCALE))
 
 
-# Characters of one hashed block: base64 of a 512-bit digest.
-_BLOCK_CHARS = 86
+# Characters of one hashed block: the first line of the base64 text of a 512-bit digest.
+_BLOCK_CHARS = 76
 
 
 def printable_text(seed: Column, row: Column, length: Column, tag: str) -> Column:
     """``length`` printable ASCII characters drawn from ``(seed, row, tag)``.
 
-    Up to 86 characters come from the base64 text of one SHA-512 digest (a
-    native expression); longer texts draw each character from codes 33 to
-    126 separately.
+    They are the base64 text of SHA-512 digests, one for every 76 characters.
     """
-    key = F.concat_ws(":", seed.cast("string"), row.cast("string"), F.lit(tag))
-    block = F.base64(F.unhex(F.sha2(key, 512)))
-    short = F.substring(block, 1, length)
-    chars = F.transform(
-        F.sequence(F.lit(1), F.greatest(length, F.lit(1))),
-        lambda i: F.char(F.lit(PRINTABLE_FIRST) + pick(seed, row, PRINTABLE_COUNT, tag, i)),
-    )
-    return (
-        F.when(length <= 0, F.lit(""))
-        .when(length <= _BLOCK_CHARS, short)
-        .otherwise(F.array_join(chars, ""))
-    )
-
-
-def _choice(alphabet: str, seed: Column, row: Column, tag: Column) -> Column:
-    letters = F.array(*[F.lit(ch) for ch in alphabet])
-    return F.element_at(letters, pick(seed, row, len(alphabet), tag) + 1)
-
-
-def _class_alphabet(items) -> str | None:
-    chars: list[str] = []
-    negate = False
-    for op, av in items:
-        if op == _c.NEGATE:
-            negate = True
-        elif op == _c.LITERAL:
-            chars.append(chr(av))
-        elif op == _c.RANGE:
-            chars.extend(chr(x) for x in range(av[0], av[1] + 1))
-        elif op == _c.CATEGORY:
-            chars.extend({_c.CATEGORY_DIGIT: _DIGITS, _c.CATEGORY_WORD: _WORD, _c.CATEGORY_SPACE: _SPACE}.get(av, ""))
-        else:
-            return None
-    if negate:
-        chars = [ch for ch in _ANY if ch not in set(chars)]
-    return "".join(dict.fromkeys(chars)) or None
-
-
-def _compile(tree, seed: Column, row: Column, tag: Column) -> Column | None:
-    """Expression for a parsed sub-pattern; ``tag`` keeps each draw distinct."""
-    parts: list[Column] = []
-    for k, (op, av) in enumerate(tree):
-        t = F.xxhash64(tag, F.lit(k))
-        if op == _c.LITERAL:
-            parts.append(F.lit(chr(av)))
-        elif op == _c.ANY:
-            parts.append(_choice(_ANY, seed, row, t))
-        elif op == _c.IN:
-            alphabet = _class_alphabet(av)
-            if alphabet is None:
-                return None
-            parts.append(_choice(alphabet, seed, row, t))
-        elif op in (_c.MAX_REPEAT, _c.MIN_REPEAT):
-            lo, hi, sub = av
-            hi = lo + UNBOUNDED_EXTRA if hi == _c.MAXREPEAT else hi
-            count = F.lit(lo) + pick(seed, row, hi - lo + 1, t, "n")
-            body = _compile_fn(sub)
-            if body is None:
-                return None
-            parts.append(
-                F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), _repeat(body, seed, row, t)), "")
-                if hi > 0
-                else F.lit("")
-            )
-            if lo == 0:
-                parts[-1] = F.when(count > 0, parts[-1]).otherwise(F.lit(""))
-        elif op == _c.SUBPATTERN:
-            sub = _compile(av[-1], seed, row, t)
-            if sub is None:
-                return None
-            parts.append(sub)
-        elif op == _c.BRANCH:
-            options = [_compile(b, seed, row, F.xxhash64(t, F.lit(-1 - j))) for j, b in enumerate(av[1])]
-            if any(o is None for o in options):
-                return None
-            which = pick(seed, row, len(options), t, "b")
-            expr = options[-1]
-            for j in range(len(options) - 2, -1, -1):
-                expr = F.when(which == j, options[j]).otherwise(expr)
-            parts.append(expr)
-        elif op == _c.AT:
-            continue
+
+    def block(number: Column) -> Column:
+        key = F.concat_ws(":", seed.cast("string"), row.cast("string"), F.lit(tag), number.cast("string"))
+        return F.substring(F.base64(F.unhex(F.sha2(key, 512))), 1, _BLOCK_CHARS)
+
+    blocks = F.array_join(F.transform(F.sequence(F.lit(0), F.floor(length / _BLOCK_CHARS)), block), "")
+    return F.substring(F.when(length <= _BLOCK_CHARS, block(F.lit(0))).otherwise(blocks), F.lit(1), F.greatest(length, F.lit(0)))
+
+
+PARTS = "array<struct<options: array<array<string>>, least: int, most: int>>"
+
+_REPEAT = r"(?:\{(?P<least>\d+)(?P<range>,(?P<most>\d*))?\}|(?P<sign>[*+?]))?"
+_PART = re.compile(r"(?:\((?P<group>[^()]*)\)|(?P<single>\[[^\]]*\]|\\.|.))" + _REPEAT, re.S)
+# One character: a class without negation, a literal, a digit or an escaped sign, perhaps a set number of times.
+_CHARACTER = re.compile(r"(?:\[(?P<set>[^\\\[\]^&]+)\]|(?P<plain>[^\\\[\](){}|*+?.^$])|\\(?P<escaped>d|[^A-Za-z0-9]))(?:\{(?P<times>\d+)\})?", re.S)
+
+
+def _alphabets(token: str, pattern: str) -> list[str]:
+    """The characters to choose from at each place of a token."""
+    found, at = [], 0
+    while at < len(token):
+        m = _CHARACTER.match(token, at)
+        if not m:
+            raise ValueError(f"pattern {pattern!r} is not made of tokens: {token[at:]!r}")
+        if m["set"]:
+            ranges = re.findall("(.)-(.)|(.)", m["set"], re.S)
+            alphabet = "".join(single or "".join(map(chr, range(ord(low), ord(high) + 1))) for low, high, single in ranges)
         else:
-            return None
-    return F.concat(*parts) if parts else F.lit("")
+            alphabet = m["plain"] or (string.digits if m["escaped"] == "d" else m["escaped"])
+        found += [alphabet] * int(m["times"] or 1)
+        at = m.end()
+    return found
+
+
+def pattern_parts(pattern: str) -> list[tuple[list[list[str]], int, int]]:
+    """The parts of a token pattern: ``(options, least, most)`` each.
+
+    A part is one token or a choice ``(a|b)`` between tokens, perhaps repeated.
+    A token is a row of characters and classes such as ``[a-c0]``, ``\\d`` or
+    ``\\.``.  An open repeat draws at most ``OPEN_REPEATS`` copies more than it
+    needs.  Any other pattern raises ``ValueError``.
+    """
+    parts, at = [], 0
+    while at < len(pattern):
+        m = _PART.match(pattern, at)
+        tokens = [m["single"]] if m["group"] is None else m["group"].split("|")
+        least, most = {"*": (0, None), "+": (1, None), "?": (0, 1), None: (1, 1)}[m["sign"]]
+        if m["least"]:
+            least = int(m["least"])
+            most = (int(m["most"]) if m["most"] else None) if m["range"] else least
+        parts.append(([_alphabets(token, pattern) for token in tokens], least, least + OPEN_REPEATS if most is None else most))
+        at = m.end()
+    return parts
+
 
+def pattern_instance(parts: Column, seed: Column, row: Column) -> Column:
+    """A string that matches the pattern of ``parts``, as :func:`pattern_parts` gives them."""
 
-def _repeat(body, seed: Column, row: Column, tag: Column) -> Callable[[Column], Column]:
-    """Lambda for ``transform``: the body drawn with the copy number in its tag."""
-    return lambda i: body(seed, row, F.xxhash64(tag, i))
+    def token(part: Column, p: Column, copy: Column) -> Column:
+        option = F.element_at(part["options"], pick(seed, row, F.size(part["options"]), p, copy) + 1)
 
+        def character(alphabet: Column, place: Column) -> Column:
+            return F.substring(alphabet, pick(seed, row, F.length(alphabet), p, copy, place) + 1, F.lit(1))
 
-def _compile_fn(tree) -> Callable[[Column, Column, Column], Column] | None:
-    # Probe once so unsupported trees are reported before building lambdas.
-    probe = _compile(tree, F.lit(0), F.lit(0), F.lit(0))
-    if probe is None:
-        return None
-    return lambda seed, row, tag: _compile(tree, seed, row, tag)
+        return F.array_join(F.transform(option, character), "")
 
+    def text(part: Column, p: Column) -> Column:
+        copies = part["least"] + pick(seed, row, part["most"] - part["least"] + 1, p)
+        every = F.sequence(F.lit(1), F.greatest(copies, F.lit(1)))
+        return F.when(copies > 0, F.array_join(F.transform(every, lambda copy: token(part, p, copy)), "")).otherwise("")
 
-def pattern_sampler(pattern: str) -> Callable[[Column, Column], Column] | None:
-    """``f(seed, row)`` giving a string that matches ``pattern``; None if unsupported."""
-    try:
-        tree = _parser.parse(pattern)
-    except Exception:
-        return None
-    fn = _compile_fn(tree)
-    if fn is None:
-        return None
-    return lambda seed, row: fn(seed, row, F.lit(0).cast("bigint"))
+    return F.array_join(F.transform(parts, text), "")

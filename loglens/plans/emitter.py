@@ -158,63 +158,52 @@ def run_output_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Rows generated per Spark partition of a synthetic run.
-ROWS_PER_PARTITION = 1_000_000
-
-
-def _run_lines(spark: SparkSession, run) -> DataFrame:
-    """The synthetic lines of one valid run, its settings folded in as literals."""
-    n = int(run["expected_rows"])
-    seed = F.lit(run["rng_start"] if run["rng_start"] is not None else int(run["started_at"].timestamp() * 1000))
-    seq = F.col("id")
-    u = S.uniform(seed, seq, "level")
-    level = F.lit("INFO")
-    for r in reversed(run["ranges"]):
-        level = F.when((u >= F.lit(r["lo"])) & (u <= F.lit(r["hi"])), F.lit(r["level"])).otherwise(level)
-    span = max(int(run["max_string"]), 1)
-    length = F.lit(int(run["min_len"])) + S.pick(seed, seq, span, "len")
-    half = (F.floor(length / 2) + 1).cast("int")
-    sampler = S.pattern_sampler(run["pattern"])
-    insert = S.uniform(seed, seq, "hit") < F.lit(float(run["eff_frequency"]))
-    instance = F.when(insert, sampler(seed, seq)) if sampler is not None else F.lit(None).cast("string")
-    message = F.concat(
-        S.printable_text(seed, seq, half, "left"),
-        F.coalesce(instance, F.lit("")),
-        S.printable_text(seed, seq, half, "right"),
-    )
-    start_us = int(run["started_at"].timestamp() * 1_000_000)
-    ts = F.timestamp_micros(F.lit(start_us) + seq * F.lit(int(run["period_ms"]) * 1000))
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    rows = spark.range(0, n, 1, parts).select(
-        F.lit(run["run_id"]).cast("bigint").alias("run_id"), seq.alias("seq"), ts.alias("ts"), level.alias("level"),
-        message.alias("message"),
-    )
-    line = F.concat(
-        C.clock_text(F.col("ts")), F.lit(f" [{SYNTH_THREAD}] "), pad_level(F.col("level")), F.lit(" - "), F.col("message")
-    )
-    return rows.select("run_id", "seq", "ts", "level", line.alias("line"))
+# Lines generated by one task, and lines of a run that stay together.
+LINES_PER_TASK = 1_000_000
+LINES_PER_BLOCK = 50_000
 
 
 def synthetic_lines(spark: SparkSession, runs: DataFrame) -> DataFrame:
     """``(run_id, seq, ts, level, line)`` for every valid run, generated in parallel.
 
-    Run settings are a small table; each valid run becomes one ``range`` of
-    its line numbers split into partitions of ``ROWS_PER_PARTITION`` rows,
-    with the run's settings as literals, so all draws are native expressions
-    of ``(seed, seq)`` and the work spreads evenly however large a run is.
+    The settings are cut into blocks of line numbers, which are dealt out and
+    expanded.  One plan thus serves all runs, however many or large they are, and
+    every draw is an expression of the run's seed and the line number.  A valid
+    run whose pattern isn't made of tokens (``functions.synth.pattern_parts``)
+    stops the job.
     """
-    valid = runs.where(F.col("valid") & (F.col("expected_rows") > 0)).select(
-        "run_id", "rng_start", "started_at", "expected_rows", "ranges", "max_string", "min_len", "pattern",
-        "eff_frequency", "period_ms",
+    valid = runs.where(F.col("valid") & (F.col("expected_rows") > 0))
+    total = valid.agg(F.coalesce(F.sum("expected_rows"), F.lit(0))).first()[0]
+    last = F.col("expected_rows") - 1
+    blocks = valid.select(
+        "run_id", "started_at", "ranges", "min_len", "max_string", "eff_frequency", "period_ms", "expected_rows",
+        F.coalesce("rng_start", F.unix_millis("started_at")).alias("seed"),
+        F.udf(lambda pattern: S.pattern_parts(pattern), S.PARTS)("pattern").alias("parts"),
+        F.explode(F.sequence(F.lit(0), F.floor(last / LINES_PER_BLOCK))).alias("block"),
+    )
+    # Blocks are small rows, so the number of tasks has to be given.
+    dealt = blocks.repartition(max(1, -(-total // LINES_PER_TASK)), "run_id", "block")
+    start = F.col("block") * LINES_PER_BLOCK
+    rows = dealt.withColumn("seq", F.explode(F.sequence(start, F.least(start + LINES_PER_BLOCK - 1, last))))
+
+    seed, seq = F.col("seed"), F.col("seq")
+    draw = F.col("draw")
+    level = F.filter("ranges", lambda r: draw.between(r["lo"], r["hi"]))
+    length = F.col("min_len") + S.pick(seed, seq, F.greatest("max_string", F.lit(1)), "len")
+    rows = rows.select(
+        "run_id", "seq", "seed", "parts", "ranges",
+        F.timestamp_micros(F.unix_micros("started_at") + seq * F.col("period_ms") * 1000).alias("ts"),
+        S.uniform(seed, seq, "level").alias("draw"),
+        (F.floor(length / 2) + 1).cast("int").alias("half"),
+        (S.uniform(seed, seq, "hit") < F.col("eff_frequency")).alias("hit"),
+    ).withColumn("level", F.coalesce(F.get(level, F.lit(0))["level"], F.lit("INFO")))
+    line = F.concat(
+        C.clock_text("ts"), F.lit(f" [{SYNTH_THREAD}] "), pad_level(F.col("level")), F.lit(" - "),
+        S.printable_text(seed, seq, F.col("half"), "left"),
+        F.when(F.col("hit"), S.pattern_instance(F.col("parts"), seed, seq)).otherwise(""),
+        S.printable_text(seed, seq, F.col("half"), "right"),
     )
-    settings = bounded_broadcast(valid, MAX_RUNS).orderBy("run_id").collect()
-    if not settings:
-        schema = "run_id bigint, seq bigint, ts timestamp, level string, line string"
-        return spark.createDataFrame([], schema)
-    out = _run_lines(spark, settings[0])
-    for run in settings[1:]:
-        out = out.unionByName(_run_lines(spark, run))
-    return out
+    return rows.select("run_id", "seq", "ts", "level", line.alias("line"))
 
 
 def synthesize_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -104,13 +104,35 @@ def test_synthetic_lines_follow_settings(spark):
 
 
 @pytest.mark.parametrize("pattern", [PATTERN, "(ab|cd)*", "[A-Z]{3}-[0-9]{4}", "([0-9a-f]{8})", r"x\d+y?"])
-def test_sampler_output_matches_pattern(spark, pattern):
-    sampler = S.pattern_sampler(pattern)
-    rows = spark.range(200).select(sampler(F.lit(5), F.col("id")).alias("s")).collect()
+def test_instances_match_their_pattern(spark, pattern):
+    parts = spark.createDataFrame([(S.pattern_parts(pattern),)], f"parts {S.PARTS}")
+    rows = parts.crossJoin(spark.range(200)).select(S.pattern_instance(F.col("parts"), F.lit(5), F.col("id")).alias("s")).collect()
     assert all(re.fullmatch(pattern, r.s) for r in rows)
     assert len({r.s for r in rows}) > 20
 
 
+@pytest.mark.parametrize("pattern", [r"\p{Upper}{3}", "[a-z]++", "(?<x>ab)+", "((a|b)c)+", "[^a]", "a|b", "^a$", "a.c", "[a-z&&[b]]", r"(a)\1", "[|)](]|x)"])
+def test_other_patterns_are_refused(spark, pattern):
+    with pytest.raises(ValueError, match="is not made of tokens"):
+        S.pattern_parts(pattern)
+
+
+def test_a_valid_run_with_another_pattern_stops_the_job(spark):
+    runs = emitter.validated_runs(_runs(spark, [_run(1), _run(2, pattern="[a-z]++")]))
+    with pytest.raises(Exception, match="is not made of tokens"):
+        emitter.synthetic_lines(spark, runs).agg(F.max("line")).collect()
+
+
+def test_many_small_runs_share_one_plan(spark):
+    runs = emitter.validated_runs(_runs(spark, [_run(i, rng_start=None if i % 2 else i, max_count=1 + i % 3, max_string=400) for i in range(5_000)]))
+    lines = emitter.synthetic_lines(spark, runs)
+    assert lines.count() == sum(1 + i % 3 for i in range(5_000))
+    assert len(lines._jdf.queryExecution().executedPlan().toString().splitlines()) < 60
+    noise = re.compile(r"\d\d:\d\d:\d\d\.\d{3} \[emitter\] [A-Z ]{5} - [!-~]{12,}")
+    texts = [r["line"] for r in lines.collect()]
+    assert all(noise.fullmatch(text) for text in texts) and max(map(len, texts)) > 300
+
+
 def test_saved_reports_merge_in_any_grouping(spark, odd):
     rows = saved._lines_of(spark, odd, ("intermediaryTask2", "Task1"))
     kind = saved.report_kind("report_path")
