@@ -21,12 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.common import document_key, documents, likely_among, stored
+from loglens.settings import sql_conf
 
 SHINGLE = 5  # words
 PERCENT = 80  # least intersection in percent of the union
 GROUPS = 128  # coordinates of a point; more of them tell longer texts apart
 FREQUENT = 0.0001  # share of documents from which on a shingle counts as frequent
 
+# Whole texts go to Python in pairs; the usual batches of 64 MB would fill an executor's memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 SETS = "struct<n:long,low:long,high:long,first:array<long>,counts:array<int>>"
 
 

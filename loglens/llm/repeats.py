@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import document_key, documents, likely_among, stored
+from loglens.llm.common import Scratch, document_key, documents, likely_among, stored
 
 LENGTH = 200  # bytes
 GRAM = 50  # bytes of an anchor
@@ -116,24 +116,31 @@ def removed_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Dat
 
     keyed = docs.select(document_key().alias("key"), "text")
     schema = f"key {keyed.schema['key'].dataType.simpleString()}, anchor long, content long, first int, last int, at int"
-    found = stored(keyed.mapInArrow(split, schema), "segments")
+    # What a round found is stored at its end, and its other tables are removed.
+    scratch = Scratch(docs.sparkSession, "repeats")
+    found = scratch.store(keyed.mapInArrow(split, schema), "parts0")
     removed = []
-    for size in BLOCKS:
+    for turn, size in enumerate(BLOCKS):
         # Equal contents count as one row with their number, so hot passages stay small.
         one = F.min(F.struct("key", "first", "last", "at")).alias("one")
-        contents = stored(found.groupBy("anchor", "content").agg(F.count("*").alias("n"), one), "segment_contents")
+        contents = scratch.store(found.groupBy("anchor", "content").agg(F.count("*").alias("n"), one), f"contents{turn}")
         anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("n").alias("total")).where("total > 1")
-        anchors = stored(anchors, "repeated_anchors")
-        repeated = stored(likely_among(contents, anchors, "anchor").join(anchors, "anchor"), "repeated_segments")
-        removed.append(_copies(found, repeated.where("n > 1")))
+        anchors = scratch.store(anchors, f"anchors{turn}")
+        repeated = scratch.store(likely_among(contents, anchors, "anchor").join(anchors, "anchor"), f"repeated{turn}")
+        scratch.remove(f"contents{turn}", f"anchors{turn}")
+        removed.append(stored(_copies(found, repeated.where("n > 1")), "repeated_strings"))
+        scratch.remove(f"parts{turn}")
 
         # One copy of each different content is cut further.
         compared = repeated.where("contents > 1").select("one.*").groupBy("key").agg(F.collect_list(F.struct("first", "last", "at")).alias("parts"))
         compared = likely_among(keyed, compared, "key").join(compared, "key").select("key", "text", "parts")
-        found = stored(compared.mapInArrow(split_again(size), schema), "segment_blocks")
+        found = scratch.store(compared.mapInArrow(split_again(size), schema), f"parts{turn + 1}")
+        scratch.remove(f"repeated{turn}")
     # Blocks of one string have no parts that could be equal.
     removed.append(_copies(found, found.groupBy("anchor", "content").agg(F.count("*").alias("n")).where("n > 1")))
-    return stored(reduce(DataFrame.union, removed).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("starts")), "repeated_strings")
+    starts = stored(reduce(DataFrame.union, removed).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("starts")), "repeated_strings")
+    scratch.remove(f"parts{len(BLOCKS)}")
+    return starts
 
 
 def _copies(found: DataFrame, repeated: DataFrame) -> DataFrame:
