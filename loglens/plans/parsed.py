@@ -95,9 +95,9 @@ def message_template(message, pattern: str = DEFAULTS.pattern):
 
 
 def log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct parsed lines per (logger, message template, level keyword)."""
-    parsed = with_level(parsed_distinct(spark, data_dir))
-    return parsed.groupBy("logger", message_template(F.col("message")).alias("template"), "level").agg(
+    """Distinct parsed lines per logger, message template and header level, upper-cased."""
+    parsed = parsed_distinct(spark, data_dir)
+    return parsed.groupBy("logger", message_template(F.col("message")).alias("template"), F.upper("header_level").alias("level")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
@@ -180,7 +180,7 @@ MESSAGE_LENGTH_STATS_SQL = (
 )
 LOG_TEMPLATES_SQL = (
     "SELECT logger, template, level, count(*) AS n FROM (SELECT logger, "
-    f"{S.LEVEL_OF_LINE} AS level, regexp_replace(regexp_replace(regexp_replace(message, '{DEFAULTS.pattern}', "
+    f"upper(header_level) AS level, regexp_replace(regexp_replace(regexp_replace(message, '{DEFAULTS.pattern}', "
     f"'{INSTANCE_MARK}', 'g'), '[0-9]+', '{NUMBER_MARK}', 'g'), '^\\s+|\\s+$', '', 'g') AS template "
     f"FROM ({_PARSED_DISTINCT})) GROUP BY 1, 2, 3"
 )
