@@ -5,8 +5,8 @@ share one of the first shingles of each in a common order, from rare to
 frequent ones, and where they do leaves room for enough others.  Sets also are points of shingle counts in a few groups; the
 summed minima of two points bound their overlap, and only pairs within the
 bound are verified on the texts.  Members of a candidate group are compared
-with one of them first, then only across what isn't linked yet, so a large
-group of copies never gives all its pairs.
+with one of them first, what isn't linked yet with a few others, and only the
+rest with each other, so a large group of copies never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ PERCENT = 80  # least intersection in percent of the union
 GROUPS = 128  # coordinates of a point; more of them tell longer texts apart
 FREQUENT = 0.0001  # share of documents from which on a shingle counts as frequent
 
+CENTRES = 3  # further members that what is left of a candidate group is compared with, before all others are
+
 # Whole texts go to Python in pairs; the usual batches of 64 MB would fill an executor's memory.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
@@ -158,16 +160,34 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         within = pairs.distinct().join(left, "a").join(right, "b").where(bound * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b")))
         return similar(stored(within.select("a", "b", "key_a", "key_b"), "near_pairs"), texts, size, percent)
 
-    # First everything with the first class of its candidate group, then what is still apart.
+    def bounded(a: str, b: str) -> Column:
+        """Whether the counts of a pair leave room for enough common shingles."""
+        most = F.aggregate(F.zip_with(f"{a}counts", f"{b}counts", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+        return most * (100 + percent) >= percent * (F.col(f"{a}n") + F.col(f"{b}n"))
+
+    def apart(links: DataFrame) -> DataFrame:
+        """Members of the candidate groups that the links don't hold together."""
+        labels = connected(links)
+        labelled = keys.join(labels, keys["class"] == labels["id"], "left").select("shingle", "class", "n", "at", F.coalesce("component", "class").alias("component"))
+        mixed = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        return stored(labelled.join(mixed.select("shingle"), "shingle"), "apart")
+
+    # First everything with the first class of its candidate group, then what is still apart with other members.
     centres = keys.groupBy("shingle").agg(F.min(F.struct("class", "n", "at")).alias("centre"))
-    star = keys.join(centres, "shingle").where((F.col("class") != F.col("centre.class")) & fits("", "centre.")).select(F.col("centre.class").alias("a"), F.col("class").alias("b"))
-    links = stored(verified(star), "star_links")
-    labels = connected(links)
-    labelled = keys.join(labels, keys["class"] == labels["id"], "left").select("shingle", "class", "n", "at", F.coalesce("component", "class").alias("component"))
-    mixed = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-    apart = stored(labelled.join(mixed, "shingle"), "apart")
-    left, right = (apart.select("shingle", F.struct("class", "n", "at", "component").alias(c)) for c in "ab")
-    across = left.join(right, "shingle").where((F.col("a.class") < F.col("b.class")) & (F.col("a.component") != F.col("b.component")) & fits("a.", "b."))
+    star = keys.join(centres, "shingle").where((F.col("class") != F.col("centre.class")) & fits("", "centre."))
+    links = stored(verified(star.select(F.col("centre.class").alias("a"), F.col("class").alias("b"))), "star_links")
+    left_over = apart(links)
+    for turn in range(CENTRES):
+        centre = F.min_by(F.struct("class", "n", "at", "component"), F.xxhash64("class", F.lit(turn)))
+        centres = left_over.groupBy("shingle").agg(centre.alias("centre"))
+        star = left_over.join(centres, "shingle").where((F.col("component") != F.col("centre.component")) & fits("", "centre."))
+        links = stored(links.union(verified(star.select(F.col("centre.class").alias("a"), F.col("class").alias("b")))), "star_links")
+        left_over = apart(links)
+    # Of the rest, only pairs within the bound leave the join.
+    counted = left_over.join(points.select("class", "counts"), "class")
+    left, right = (counted.select("shingle", F.struct("class", "n", "at", "component", "counts").alias(c)) for c in "ab")
+    other = (F.col("a.class") < F.col("b.class")) & (F.col("a.component") != F.col("b.component"))
+    across = left.join(right, "shingle").where(other & fits("a.", "b.") & bounded("a.", "b."))
     labels = connected(links.union(verified(across.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")))))
     # Components are named by their smallest document id.
     linked = labels.join(classes, labels["id"] == classes["class"]).select("class", "component", F.col("key.id").alias("least"))
