@@ -9,7 +9,8 @@
 Every input row counts (redelivered copies included); lines are matched as
 whole text, first instance only, and time-of-day bins ignore the date.  Each
 report is one scan, a partial aggregate, one hash exchange and a final
-aggregate; the ranked report adds a sort of at most 1,440 rows.
+aggregate; the ranked report adds a sort of at most 1,440 rows, and the
+distribution counts equal instances in an exchange of its own.
 """
 
 from __future__ import annotations
