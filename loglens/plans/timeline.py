@@ -24,7 +24,7 @@ SHARD_SIZE = 10_000  # messages
 CONTEXT = 3  # lines before and after an alert
 
 
-def _distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line, written once, as the ordered scans read it more than once."""
     lines = dedupe_lines(app_log(spark, data_dir)).select("source_file", "line_no", "line")
     return materialize(spark, lines, "distinct_lines")
@@ -50,7 +50,7 @@ def merged_timeline(spark: SparkSession, data_dir: str, out_dir: str | None = No
     come last.  The merged log is also written to ``out_dir`` as text files that
     give the timeline when read in the order of their names.
     """
-    lines = with_event_time(_distinct_lines(spark, data_dir), log_files(spark, data_dir), block)
+    lines = with_event_time(distinct_lines(spark, data_dir), log_files(spark, data_dir), block)
     placed = number_rows(lines, [F.asc_nulls_last("event_time"), F.col("source_file"), F.col("line_no")])
     write_line_files(placed, out_dir or run_folder(spark, "merged_timeline"))
     return placed.select("pos", "event_time", "host", "source_file", "line_no", "line")
@@ -68,7 +68,7 @@ def equal_log_shards(
     """
     if shard_size < 1:
         raise ValueError("shard_size must be positive")
-    lines = _distinct_lines(spark, data_dir)
+    lines = distinct_lines(spark, data_dir)
     header = F.when(C.is_header("line"), F.col("line_no"))
     owned = carry_forward(lines, ["source_file"], ["line_no"], header, line_block("line_no", block), "_header", include_current=True)
     starts = F.coalesce(F.col("_header") == F.col("line_no"), F.lit(True)).cast("int")
@@ -93,7 +93,7 @@ def alert_context(spark: SparkSession, data_dir: str, context: int = CONTEXT, bl
     """
     if context < 0:
         raise ValueError("context must not be negative")
-    placed = number_rows(_distinct_lines(spark, data_dir), [F.col("source_file"), F.col("line_no")])
+    placed = number_rows(distinct_lines(spark, data_dir), [F.col("source_file"), F.col("line_no")])
     line = F.col("line")
     alert = F.coalesce(C.has_match(line, DEFAULTS.pattern) & (C.level_of(line) == DEFAULTS.keyword), F.lit(False))
     reach = context + 1  # to see whether the line before is returned as well
