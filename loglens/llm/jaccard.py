@@ -154,11 +154,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         rest = F.least(F.col(f"{a}n") - F.col(f"{a}at"), F.col(f"{b}n") - F.col(f"{b}at"))
         return rest * (100 + percent) >= percent * (F.col(f"{a}n") + F.col(f"{b}n"))
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame, one_each: bool = False) -> DataFrame:
+        """The pairs that are similar; with ``one_each`` only the first pair within the bound is tried for each ``b``."""
         left, right = (points.select(F.col("class").alias(c), F.col("key").alias(f"key_{c}"), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"counts_{c}")) for c in "ab")
         bound = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
         within = pairs.distinct().join(left, "a").join(right, "b").where(bound * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b")))
-        return similar(stored(within.select("a", "b", "key_a", "key_b"), "near_pairs"), texts, size, percent)
+        within = within.select("a", "b", "key_a", "key_b")
+        if one_each:
+            within = within.groupBy("b", "key_b").agg(F.min(F.struct("a", "key_a")).alias("first")).select("first.*", "b", "key_b")
+        return similar(stored(within, "near_pairs"), texts, size, percent)
 
     def bounded(a: str, b: str) -> Column:
         """Whether the counts of a pair leave room for enough common shingles."""
@@ -172,16 +176,17 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         mixed = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         return stored(labelled.join(mixed.select("shingle"), "shingle"), "apart")
 
-    # First everything with the first class of its candidate group, then what is still apart with other members.
+    # First everything with the first class of one of its candidate groups, then what is still apart with other members.
+    # What one such turn leaves out is still apart after it, so no link is lost.
     centres = keys.groupBy("shingle").agg(F.min(F.struct("class", "n", "at")).alias("centre"))
     star = keys.join(centres, "shingle").where((F.col("class") != F.col("centre.class")) & fits("", "centre."))
-    links = stored(verified(star.select(F.col("centre.class").alias("a"), F.col("class").alias("b"))), "star_links")
+    links = stored(verified(star.select(F.col("centre.class").alias("a"), F.col("class").alias("b")), one_each=True), "star_links")
     left_over = apart(links)
     for turn in range(CENTRES):
         centre = F.min_by(F.struct("class", "n", "at", "component"), F.xxhash64("class", F.lit(turn)))
         centres = left_over.groupBy("shingle").agg(centre.alias("centre"))
         star = left_over.join(centres, "shingle").where((F.col("component") != F.col("centre.component")) & fits("", "centre."))
-        links = stored(links.union(verified(star.select(F.col("centre.class").alias("a"), F.col("class").alias("b")))), "star_links")
+        links = stored(links.union(verified(star.select(F.col("centre.class").alias("a"), F.col("class").alias("b")), one_each=True)), "star_links")
         left_over = apart(links)
     # Of the rest, only pairs within the bound leave the join.
     counted = left_over.join(points.select("class", "counts"), "class")
