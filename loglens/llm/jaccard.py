@@ -4,9 +4,9 @@ Every document is a set of shingle hashes.  Two sets that are similar enough
 share one of the first shingles of each in a common order, from rare to
 frequent ones, and where they do leaves room for enough others.  Sets also are points of shingle counts in a few groups; the
 summed minima of two points bound their overlap, and only pairs within the
-bound are verified on the texts.  Members of a candidate group are compared
-with one of them first, what isn't linked yet with a few others, and only the
-rest with each other, so a large group of copies never gives all its pairs.
+bound are verified on the texts.  Sets that agree in a few minimum hashes are
+linked first, each with one other set, and only what is still apart after that
+is compared pair by pair, so a large group of copies never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ PERCENT = 80  # least intersection in percent of the union
 GROUPS = 128  # coordinates of a point; more of them tell longer texts apart
 FREQUENT = 0.0001  # share of documents from which on a shingle counts as frequent
 
-CENTRES = 3  # further members that what is left of a candidate group is compared with, before all others are
+BANDS = 4  # other sets that a set is compared with first
+ROWS = 2  # minimum hashes in which it agrees with each of them
 
 # Whole texts go to Python in pairs; the usual batches of 64 MB would fill an executor's memory.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
-SETS = "struct<n:long,low:long,high:long,first:array<long>,counts:array<int>>"
+SETS = "struct<n:long,low:long,high:long,first:array<long>,counts:array<int>,bands:array<long>>"
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -50,6 +51,16 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs)
 
 
+def bands(own: np.ndarray) -> np.ndarray:
+    """``BANDS`` numbers that similar sets are likely to share: each mixes ``ROWS`` minimum hashes."""
+    if not len(own):
+        return np.zeros(BANDS, np.int64)
+    own = own ^ (own >> np.uint64(31))
+    odd = np.arange(1, 2 * BANDS * ROWS, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    least = np.array([(own * o ^ o).min() for o in odd]).reshape(BANDS, ROWS)
+    return (least * odd[:ROWS]).sum(axis=1).view(np.int64)
+
+
 def frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of shingles in at least ``FREQUENT`` of all documents, and how many hold each.
 
@@ -135,8 +146,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
             first = own[np.argsort(held, kind="stable")][: len(own) - -(-percent * len(own) // 100) + 1]
             mixed = own * np.uint64(0xC2B2AE3D27D4EB4F)
             counts = np.bincount((mixed >> np.uint64(57)).astype(int), minlength=GROUPS)
-            rows.append((len(own), own.sum().view(np.int64), (mixed ^ (mixed >> np.uint64(31))).sum().view(np.int64), first.view(np.int64), counts))
-        return pd.DataFrame(rows, columns=["n", "low", "high", "first", "counts"])
+            rows.append((len(own), own.sum().view(np.int64), (mixed ^ (mixed >> np.uint64(31))).sum().view(np.int64), first.view(np.int64), counts, bands(own)))
+        return pd.DataFrame(rows, columns=["n", "low", "high", "first", "counts", "bands"])
 
     sets = stored(texts.select("key", describe("text").alias("set")).select("key", "set.*"), "shingle_sets")
     # Equal sets are one class from here on; its number is fixed once it is stored.
@@ -144,7 +155,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     classes = sets.where("n > 0 AND key.id IS NOT NULL").groupBy(*same).agg(F.min("key").alias("key"))
     classes = stored(classes.withColumn("class", F.monotonically_increasing_id()), "set_classes")
     single = sets.join(classes.select("key", "class"), "key").dropDuplicates(["key"])
-    points = stored(single.select("class", "key", "n", "counts"), "shingle_points")
+    points = stored(single.select("class", "key", "n", "counts", "bands"), "shingle_points")
     keys = single.select(F.posexplode("first").alias("at", "shingle"), "class", "n")
     shared = keys.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1")
     keys = stored(keys.join(shared.select("shingle"), "shingle"), "shared_shingles")
@@ -154,15 +165,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         rest = F.least(F.col(f"{a}n") - F.col(f"{a}at"), F.col(f"{b}n") - F.col(f"{b}at"))
         return rest * (100 + percent) >= percent * (F.col(f"{a}n") + F.col(f"{b}n"))
 
-    def verified(pairs: DataFrame, one_each: bool = False) -> DataFrame:
-        """The pairs that are similar; with ``one_each`` only the first pair within the bound is tried for each ``b``."""
+    def verified(pairs: DataFrame) -> DataFrame:
         left, right = (points.select(F.col("class").alias(c), F.col("key").alias(f"key_{c}"), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"counts_{c}")) for c in "ab")
         bound = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
         within = pairs.distinct().join(left, "a").join(right, "b").where(bound * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b")))
-        within = within.select("a", "b", "key_a", "key_b")
-        if one_each:
-            within = within.groupBy("b", "key_b").agg(F.min(F.struct("a", "key_a")).alias("first")).select("first.*", "b", "key_b")
-        return similar(stored(within, "near_pairs"), texts, size, percent)
+        return similar(stored(within.select("a", "b", "key_a", "key_b"), "near_pairs"), texts, size, percent)
 
     def bounded(a: str, b: str) -> Column:
         """Whether the counts of a pair leave room for enough common shingles."""
@@ -176,18 +183,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         mixed = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         return stored(labelled.join(mixed.select("shingle"), "shingle"), "apart")
 
-    # First everything with the first class of one of its candidate groups, then what is still apart with other members.
-    # What one such turn leaves out is still apart after it, so no link is lost.
-    centres = keys.groupBy("shingle").agg(F.min(F.struct("class", "n", "at")).alias("centre"))
-    star = keys.join(centres, "shingle").where((F.col("class") != F.col("centre.class")) & fits("", "centre."))
-    links = stored(verified(star.select(F.col("centre.class").alias("a"), F.col("class").alias("b")), one_each=True), "star_links")
+    # First each class with the first one that shares a band.  Links that this misses are found among what is still apart.
+    banded = points.select("class", F.posexplode("bands").alias("at", "band"))
+    centres = banded.groupBy("at", "band").agg(F.min("class").alias("a"), F.count("*").alias("members")).where("members > 1")
+    links = stored(verified(banded.join(centres, ["at", "band"]).where("class != a").select("a", F.col("class").alias("b"))), "band_links")
     left_over = apart(links)
-    for turn in range(CENTRES):
-        centre = F.min_by(F.struct("class", "n", "at", "component"), F.xxhash64("class", F.lit(turn)))
-        centres = left_over.groupBy("shingle").agg(centre.alias("centre"))
-        star = left_over.join(centres, "shingle").where((F.col("component") != F.col("centre.component")) & fits("", "centre."))
-        links = stored(links.union(verified(star.select(F.col("centre.class").alias("a"), F.col("class").alias("b")), one_each=True)), "star_links")
-        left_over = apart(links)
     # Of the rest, only pairs within the bound leave the join.
     counted = left_over.join(points.select("class", "counts"), "class")
     left, right = (counted.select("shingle", F.struct("class", "n", "at", "component", "counts").alias(c)) for c in "ab")
