@@ -26,6 +26,8 @@ QUERY_MODULES = (
     "loglens.plans.files",
     "loglens.plans.sequences",
     "loglens.plans.timeline",
+    "loglens.plans.incidents",
+    "loglens.plans.text_index",
     "loglens.plans.parsed",
     "loglens.plans.ingest",
     "loglens.plans.saved",
