@@ -2,7 +2,10 @@
 
 import math
 import os
+import random
+import string
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -110,6 +113,25 @@ def test_template_clusters_cover_every_parsed_line(spark, data, con):
         assert r.n_templates >= 1 and r.n_error <= r.n_lines
 
 
+def test_template_clusters_need_little_disk(spark, tmp_path):
+    # Made-up messages of 120 words; each four differ in one word.
+    rng = random.Random(5)
+    words = ["".join(rng.choices(string.ascii_letters, k=12)) for _ in range(50 * 120)]
+    messages = [words[i * 120 : i * 120 + 120] for i in range(50)]
+    messages = [" ".join([*m[:7], last, *m[8:]]) for m in messages for last in ("one", "two", "three", "four")]
+    rows = [("a.log", n, f"10:00:00.000 [main] ERROR - {m}", datetime(2024, 3, 1)) for n, m in enumerate(messages)]
+    spark.createDataFrame(rows, "source_file string, line_no long, line string, received_at timestamp").write.parquet(f"{tmp_path}/app_log.parquet")
+
+    def disk() -> int:
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(spark.conf.get("spark.checkpoint.dir")) for f in files)
+
+    before = disk()
+    clusters = models.template_clustering(spark, str(tmp_path)).collect()
+    assert disk() - before < 3 * sum(map(len, messages))
+    assert sorted(r.pattern for r in clusters) == sorted({" ".join([*m.split(" ")[:7], "<*>", *m.split(" ")[8:]]) for m in messages})
+    assert {(r.n_templates, r.n_lines, r.n_error) for r in clusters} == {(4, 4, 4)}
+
+
 def test_minute_profiles_and_anomalies(spark, data):
     minutes = models.minute_profile_clusters(spark, data).collect()
     assert minutes and {r.cluster for r in minutes} <= set(range(4))
