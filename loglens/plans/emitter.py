@@ -207,11 +207,11 @@ def synthetic_lines(spark: SparkSession, runs: DataFrame) -> DataFrame:
 
 
 def synthesize_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Generate each valid run's log table and store its lines as daily text files."""
+    """Generate each valid run's log table and store its lines as daily text files, compressed with gzip."""
     out_dir = out_dir or run_folder(spark, "synthesize_logs")
     runs = validated_runs(emitter_runs(spark, data_dir))
     lines = synthetic_lines(spark, runs)
     # Clock and date of a line are read in UTC.
     lines = lines.withColumn("log_date", C.utc_date("ts"))
-    lines.select("line", "log_date").write.mode("overwrite").partitionBy("log_date").text(f"{out_dir}/logs")
+    lines.select("line", "log_date").write.mode("overwrite").partitionBy("log_date").text(f"{out_dir}/logs", compression="gzip")
     return lines.drop("log_date")

@@ -103,6 +103,15 @@ def test_synthetic_lines_follow_settings(spark):
     assert lines.exceptAll(again).count() == 0
 
 
+def test_stored_synthetic_lines_are_compressed(spark, tmp_path):
+    _runs(spark, [_run(1)]).write.parquet(f"{tmp_path}/emitter_runs.parquet")
+    lines = emitter.synthesize_logs(spark, str(tmp_path), f"{tmp_path}/out").select("line")
+    stored = spark.read.text(f"{tmp_path}/out/logs").select("value")
+    assert stored.count() == 20000 and lines.exceptAll(stored).isEmpty()
+    size = sum(f.stat().st_size for f in (tmp_path / "out/logs").glob("log_date=*/part-*"))
+    assert size < 0.75 * lines.agg(F.sum(F.length("line") + 1)).first()[0]
+
+
 @pytest.mark.parametrize("pattern", [PATTERN, "(ab|cd)*", "[A-Z]{3}-[0-9]{4}", "([0-9a-f]{8})", r"x\d+y?"])
 def test_instances_match_their_pattern(spark, pattern):
     parts = spark.createDataFrame([(S.pattern_parts(pattern),)], f"parts {S.PARTS}")
