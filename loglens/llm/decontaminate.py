@@ -115,13 +115,17 @@ def search_benchmark(items: list[tuple[str | None, str | None]], text: Column) -
     symbols, phrases = item_phrases(items)
     shortest = min((p.shape[1] for p, _ in phrases), default=0)
 
-    def hits(texts: list[list[bytes]]) -> Iterator[tuple[int, int, int, int]]:
+    def coded(text: str | None) -> np.ndarray:
+        """The symbols of a text's words; 1 is a word that is in no phrase."""
+        own = words(text)
+        return np.fromiter((symbols.get(w, 1) for w in own), np.int32, len(own))
+
+    def hits(texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
         """(document, first word, end, item) of all occurrences."""
         parts, offsets, owners = [np.array([1])], [0], [0]
         size = 1
-        for number, own in enumerate(texts):
+        for number, text in enumerate(texts):
             # A word that is in no phrase ends a run; runs shorter than any phrase aren't indexed.
-            text = np.fromiter((symbols.get(w, 1) for w in own), np.int64, len(own))
             ends = np.concatenate(([-1], np.flatnonzero(text == 1), [len(text)]))
             for k in np.flatnonzero(np.diff(ends) > shortest):
                 run = text[ends[k] + 1 : ends[k + 1]]
@@ -131,7 +135,7 @@ def search_benchmark(items: list[tuple[str | None, str | None]], text: Column) -
                 size += len(run) + 1
         if len(parts) == 1:
             return
-        index = FMIndex(np.concatenate(parts))
+        index = FMIndex(np.concatenate(parts).astype(np.int64))
         starts = np.cumsum([len(p) for p in parts])[::2][: len(owners) - 1]
         for matrix, item in phrases:
             phrase, at = index.search(matrix)
@@ -141,7 +145,8 @@ def search_benchmark(items: list[tuple[str | None, str | None]], text: Column) -
 
     @F.pandas_udf(FOUND)
     def search(batch: pd.Series) -> pd.DataFrame:
-        texts = [words(t) for t in batch]
+        # The words themselves would take many times the memory of the texts.
+        texts = [coded(t) for t in batch]
         spans: list[list] = [[] for _ in texts]
         found: list[set] = [set() for _ in texts]
         for number, first, end, item in sorted(hits(texts)) if shortest else ():

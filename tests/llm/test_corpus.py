@@ -227,3 +227,16 @@ def test_pipeline(spark, sf0001):
     mix = corpus_pipeline.run(spark, sf0001)
     ids = [r["doc_id"] for r in mix.collect()]
     assert len(ids) == len(set(ids)) and len(ids) > 50
+
+
+def test_texts_of_pairs_are_compared_in_small_batches(spark, monkeypatch):
+    sizes = {}
+
+    def stored(df, job):
+        sizes[job] = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+        return store(df, job)
+
+    store = jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", stored)
+    jaccard.near_duplicates(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f g")], "doc_id long, text string"))
+    assert sizes["band_links"] == str(4 << 20)
