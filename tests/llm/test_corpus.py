@@ -4,6 +4,7 @@ All texts, credentials and personal data here are made up for the tests.
 """
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -145,6 +146,29 @@ def test_benchmark_blocks_are_searched_one_by_one(spark, monkeypatch):
     assert clean[3]["text"].split() == ["and"] * 8
 
 
+def test_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(400)]
+    rows = [(200, " ".join(base))]
+    for i in range(80):  # like the base text, but too far from one another
+        own = base.copy()
+        for at in draw.sample(range(4, 396), 6):
+            own[at] = f"x{i}"
+        rows.append((i, " ".join(own)))
+    compared = []
+    store = jaccard.stored
+
+    def stored(df, job):
+        found = store(df, job)
+        compared.append(found.count() if job == "near_pairs" else 0)
+        return found
+
+    monkeypatch.setattr(jaccard, "stored", stored)
+    got = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r["component_id"] for r in got} == {0} and len(got) == 81
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_near_duplicates_of_rows_that_share_an_id(spark):
     one, other = (" ".join(f"{w}{i}" for i in range(100)) for w in ("a", "b"))
     rows = [(1, one), (1, other), (1, other), (2, one + " more"), (3, other + " more"), (4, "alone")]
