@@ -1,6 +1,6 @@
 """Benchmark decontamination with an FM-index for each shard of documents.
 
-A shard is the batch of documents that a task works on.  Its word sequence is
+A shard is a few of the documents that a task works on.  Its word sequence is
 indexed by a Burrows-Wheeler transform with a wavelet matrix; backward search
 finds all phrases of the benchmark at once, sampled suffix positions say where
 they occur, and overlapping occurrences merge into spans.
@@ -21,6 +21,7 @@ from loglens.llm.common import document_key, documents, stored
 
 PHRASE = 10  # words; a shorter item is one phrase
 PHRASE_WORDS = 1_000_000  # words of benchmark items that are searched for at a time
+SHARD_WORDS = 400_000  # words of documents that are indexed at a time; a longer document is one shard
 SAMPLED = 8  # every so many text positions are stored
 
 # Words hold digits, letters and everything beyond ASCII; A-Z becomes a-z, the rest a space.
@@ -61,7 +62,7 @@ class FMIndex:
         rest = self.last
         for bit in reversed(range(int(text.max()).bit_length())):
             ones = (rest >> bit) & 1
-            self.levels.append((bit, np.concatenate(([0], np.cumsum(ones))), len(rest) - int(ones.sum())))
+            self.levels.append((bit, np.cumsum(np.append(0, ones), dtype=np.int32), len(rest) - int(ones.sum())))
             rest = np.concatenate((rest[ones == 0], rest[ones == 1]))
         stored = order % SAMPLED == 0
         self.position = np.where(stored, order, -1)
@@ -120,11 +121,22 @@ def search_benchmark(items: list[tuple[str | None, str | None]], text: Column) -
         own = words(text)
         return np.fromiter((symbols.get(w, 1) for w in own), np.int32, len(own))
 
-    def hits(texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
-        """(document, first word, end, item) of all occurrences."""
+    def shards(texts: list[np.ndarray]) -> Iterator[range]:
+        """Consecutive documents with up to ``SHARD_WORDS`` words together."""
+        start = size = 0
+        for number, text in enumerate(texts):
+            if size and size + len(text) > SHARD_WORDS:
+                yield range(start, number)
+                start, size = number, 0
+            size += len(text)
+        yield range(start, len(texts))
+
+    def hits(texts: list[np.ndarray], shard: range) -> Iterator[tuple[int, int, int, int]]:
+        """(document, first word, end, item) of all occurrences in the shard."""
         parts, offsets, owners = [np.array([1])], [0], [0]
         size = 1
-        for number, text in enumerate(texts):
+        for number in shard:
+            text = texts[number]
             # A word that is in no phrase ends a run; runs shorter than any phrase aren't indexed.
             ends = np.concatenate(([-1], np.flatnonzero(text == 1), [len(text)]))
             for k in np.flatnonzero(np.diff(ends) > shortest):
@@ -149,7 +161,7 @@ def search_benchmark(items: list[tuple[str | None, str | None]], text: Column) -
         texts = [coded(t) for t in batch]
         spans: list[list] = [[] for _ in texts]
         found: list[set] = [set() for _ in texts]
-        for number, first, end, item in sorted(hits(texts)) if shortest else ():
+        for number, first, end, item in (hit for shard in shards(texts) for hit in sorted(hits(texts, shard))) if shortest else ():
             found[number].add(names[item])
             if spans[number] and first <= spans[number][-1][1]:
                 spans[number][-1][1] = max(end, spans[number][-1][1])
@@ -197,21 +209,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, phrase_words:
 
 def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with the words of benchmark phrases cut out of their texts."""
+    found = find_benchmark_passages(docs, benchmark)
+    spans = F.array_sort(F.transform(F.flatten("passages.spans"), lambda s: F.struct(s["start_char"].alias("start"), s["end_char"].alias("end"))))
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        cleaned = []
-        for text, first, last in zip(texts, starts, ends, strict=True):
-            at, kept = 0, []
-            for a, b in sorted(zip(first, last, strict=True)):
-                kept.append(text[at : max(a, at)])
-                at = max(at, b)
-            cleaned.append("".join(kept) + text[at:] if kept else text)
-        return pd.Series(cleaned, dtype=object)
+    def skip(done: Column, span: Column) -> Column:
+        """Keep what lies between the end of the spans so far and this one."""
+        between = F.substring("text", done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["kept"], between).alias("kept"))
 
-    spans = F.flatten(F.col("passages.spans"))
-    found = find_benchmark_passages(docs, benchmark)
-    return found.withColumn("text", cut("text", F.transform(spans, lambda s: s["start_char"]), F.transform(spans, lambda s: s["end_char"]))).drop("passages")
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
+    cut = F.aggregate(spans, begin, skip, lambda done: F.concat(done["kept"], F.substring("text", done["at"] + 1, F.length("text"))))
+    return found.withColumn("text", F.when(F.size(spans) > 0, cut).otherwise(F.col("text"))).drop("passages")
 
 
 def benchmark_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,6 +146,17 @@ def test_benchmark_blocks_are_searched_one_by_one(spark, monkeypatch):
     assert clean[3]["text"].split() == ["and"] * 8
 
 
+def test_passages_are_cut_with_one_python_step_over_small_shards(spark, monkeypatch):
+    item = " ".join(f"é{i}" for i in range(12))
+    texts = [None, "", "some 😀 words", f"😀 before, {item}; after", item, f"{item} and {item}", "last " * 30 + item]
+    want = [None, "", "some 😀 words", "😀 before, ; after", "", " and ", "last " * 30]
+    monkeypatch.setattr(decontaminate, "SHARD_WORDS", 20)
+    docs = spark.createDataFrame(enumerate(texts), "doc_id int, text string").coalesce(1)
+    clean = decontaminate.cut_benchmark_passages(docs, spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert clean._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {i: r["text"] for i, r in by_id(clean).items()} == dict(enumerate(want))
+
+
 def test_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
     draw = random.Random(3)
     base = [f"w{i}" for i in range(400)]
