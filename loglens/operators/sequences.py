equal_log_shards: put parts of files in order, not every line

Symptom: equal_log_shards dealt out the full text of all lines five times and read them nine times to find each line's shard.
Evidence: On 0.09 GB of log lines 620 MB were shuffled and 12,449,412 rows read. Sorting all lines by file and number ran its windows twice, once only to sample them, and counting messages shuffled the text again.
Fix: Messages are counted inside each file's parts of 100,000 line numbers, in the same shuffle that finds their header lines. Only one row for each part is then numbered and summed up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 725 -> 628 s, shuffle 6.30 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 4.12 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2812 -> 2223 s, shuffle 37.80 -> 24.03 GB, spill 0.00 -> 0.00 GB, read 31.83 -> 24.66 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 738 -> 600 s, shuffle 6.30 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 4.12 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -90,32 +90,36 @@ def carry_forward(
     keys: Sequence[str],
     order: Sequence[str],
     value: Column,
-    bucket: Column,
+    bucket: Column | str,
     out: str,
     include_current: bool = False,
 ) -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` before each row within ``keys``.
 
     Rows are ordered by ``order`` (which must be finer than ``bucket``: the
-    bucket may not decrease as the order increases).  With
+    bucket may not decrease as the order increases).  ``bucket`` may be the name
+    of a column of ``df``: the result is then still dealt out by ``keys`` and that
+    column, so that further windows over them need no shuffle.  With
     ``include_current`` the row's own value counts.  With a ``value`` that is
     never NULL (a struct of the row) this is the previous row, as ``lag``.
     """
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
-    b = df.withColumn("_bucket", bucket).withColumn("_val", value)
-    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
+    named = isinstance(bucket, str)
+    b = (df if named else df.withColumn("_bucket", bucket)).withColumn("_val", value)
+    pieces = [*keys, bucket if named else "_bucket"]
+    inner = Window.partitionBy(*pieces).orderBy(*order_cols)
     b = b.withColumn("_upto", F.last("_val", ignorenulls=True).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
     before = F.last("_val", ignorenulls=True).over(inner.rowsBetween(Window.unboundedPreceding, -1))
     b = b.withColumn("_inner", F.col("_upto") if include_current else before)
     # One row per (key, bucket), also for buckets without values: the last
     # row's running value.  The windowed rows are already partitioned and
     # sorted by (key, bucket), so this reuses their shuffle and needs no sort.
-    summary = b.groupBy(*keys, "_bucket").agg(F.max_by("_upto", F.struct(*order_cols)).alias("_last"))
-    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(across).alias("_carry"))
+    summary = b.groupBy(*pieces).agg(F.max_by("_upto", F.struct(*order_cols)).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy(pieces[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*pieces, F.last("_last", ignorenulls=True).over(across).alias("_carry"))
     return (
-        b.join(carry, [*keys, "_bucket"], "left")
+        b.join(carry, pieces, "left")
         .withColumn(out, F.coalesce(F.col("_inner"), F.col("_carry")))
         .drop("_bucket", "_val", "_upto", "_inner", "_carry")
     )

@@ -1,8 +1,8 @@
 """Jobs that need every line's exact place: one timeline, equal shards, lines around alerts.
 
-All of them number the lines with ``operators.sequences.number_rows``, which
-sorts ranges of lines in parallel.  Lines are first collapsed to one row per
-``(source_file, line_no)``.
+All of them number rows with ``operators.sequences.number_rows``, which sorts
+ranges of rows in parallel: the lines themselves or, for shards, parts of files.
+Lines are first collapsed to one row per ``(source_file, line_no)``.
 """
 
 from __future__ import annotations
@@ -68,18 +68,28 @@ def equal_log_shards(
     """
     if shard_size < 1:
         raise ValueError("shard_size must be positive")
-    lines = distinct_lines(spark, data_dir)
+    lines = distinct_lines(spark, data_dir).withColumn("part", line_block("line_no", block))
     header = F.when(C.is_header("line"), F.col("line_no"))
-    owned = carry_forward(lines, ["source_file"], ["line_no"], header, line_block("line_no", block), "_header", include_current=True)
+    owned = carry_forward(lines, ["source_file"], ["line_no"], header, "part", "_header", include_current=True)
     starts = F.coalesce(F.col("_header") == F.col("line_no"), F.lit(True)).cast("int")
-    placed = number_rows(owned.withColumn("starts", starts).drop("_header"), [F.col("source_file"), F.col("line_no")])
-    numbered = running_total(placed, "pos", F.col("starts"), "message", block)
-    sharded = materialize(spark, numbered.withColumn("shard", F.floor((F.col("message") - 1) / shard_size)), "shards")
+    so_far = Window.partitionBy("source_file", "part").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    counted = owned.withColumn("starts", starts).withColumn("message", F.sum("starts").over(so_far)).drop("_header")
+    counted = materialize(spark, counted, "counted_lines")
+    # Messages are counted inside parts of a file, so only the parts have to be put in order, not all lines.
+    parts = counted.groupBy("source_file", "part").agg(F.sum("starts").alias("n"))
+    placed = number_rows(parts, [F.col("source_file"), F.col("part")], "place")
+    before = running_total(placed, "place", F.col("n"), "total", block).withColumn("before", F.col("total") - F.col("n"))
+    before = materialize(spark, before.select(F.col("source_file").alias("_file"), F.col("part").alias("_part"), "place", "before"), "parts")
+    same_part = F.col("source_file").eqNullSafe(F.col("_file")) & F.col("part").eqNullSafe(F.col("_part"))
+    sharded = (
+        counted.join(before, same_part)
+        .withColumn("shard", F.floor((F.col("before") + F.col("message") - 1) / shard_size))
+        .withColumn("pos", F.struct("place", "line_no"))
+    )
     write_line_folders(sharded, "shard", out_dir or run_folder(spark, "equal_log_shards"))
-    first = F.min_by(F.struct("source_file", "line_no"), "pos")
     return (
         sharded.groupBy("shard")
-        .agg(F.sum("starts").alias("n_messages"), F.count("*").alias("n_lines"), first.alias("first"))
+        .agg(F.sum("starts").alias("n_messages"), F.count("*").alias("n_lines"), F.min(F.struct("source_file", "line_no")).alias("first"))
         .select("shard", "n_messages", "n_lines", F.col("first.source_file").alias("first_source_file"), F.col("first.line_no").alias("first_line_no"))
     )
 

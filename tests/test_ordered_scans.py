@@ -49,6 +49,15 @@ def test_carry_forward_matches_brute_force(spark, sparse_rows):
         assert got == want
 
 
+def test_windows_after_a_carry_by_column_need_no_shuffle(spark, sparse_rows):
+    df = spark.createDataFrame(sparse_rows, "k string, o long, v int").withColumn("part", F.floor(F.col("o") / 4))
+    carried = carry_forward(df, ["k"], ["o"], F.col("v"), "part", "c")
+    assert rows_of(carried.drop("part")) == rows_of(carry_forward(df.drop("part"), ["k"], ["o"], F.col("v"), F.floor(F.col("o") / 4), "c"))
+    counted = carried.withColumn("n", F.count("*").over(Window.partitionBy("k", "part").orderBy("o")))
+    shuffles = [x._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for x in (carried, counted)]
+    assert shuffles[0] == shuffles[1] > 0
+
+
 def test_previous_row_is_lag(spark, sparse_rows):
     df = spark.createDataFrame(sparse_rows, "k string, o long, v int")
     out = previous_row(df, ["k"], ["o"], ["o"], F.floor(F.col("o") / 3), "p")

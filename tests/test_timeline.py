@@ -62,6 +62,31 @@ def test_each_shard_is_one_file_and_all_lines_are_kept(spark, odd, tmp_path):
         timeline.equal_log_shards(spark, odd, 0)
 
 
+def test_shards_keep_lines_without_a_file_or_number(spark, tmp_path, monkeypatch):
+    # Made-up lines: files of several blocks, copies, and rows without a file, a number or a text.
+    head, more = "10:00:00.000 [a] INFO  - ", "\tat a.B.c "
+    rows = [(file, i, (head if i % every == 2 else more) + f"{file} {i}") for file, every in (("a", 3), ("b", 11), ("c", 99)) for i in range(1, 30, 2)]
+    rows += [("b", None, f"{head}{i}") for i in range(3)] + [("c", 90, None), (None, 1, f"{more}1"), (None, 2, f"{head}2"), (None, 3, f"{more}3")]
+    table = spark.createDataFrame(rows + rows[::4], "source_file string, line_no long, line string").withColumn("received_at", F.lit(None).cast("timestamp"))
+    table.write.parquet(str(tmp_path / "app_log.parquet"))
+    numbered = []
+    monkeypatch.setattr(timeline, "number_rows", lambda df, *args: numbered.append(df.count()) or number_rows(df, *args))
+    found = timeline.equal_log_shards(spark, str(tmp_path), 4, str(tmp_path / "shards"), 10).orderBy("shard").collect()
+    rows.sort(key=lambda r: (r[0] is not None, r[0], r[1] is not None, r[1] or 0))
+    want, messages, headed = {}, 0, set()
+    for file, line_no, line in rows:
+        header = line is not None and line.startswith(head) and line_no is not None
+        messages += header or file not in headed
+        headed |= {file} if header else set()
+        want.setdefault((messages - 1) // 4, []).append((file, line_no, line or "", messages))
+    assert [tuple(r) for r in found] == [(k, x[-1][3] - 4 * k, len(x), *x[0][:2]) for k, x in want.items()]
+    for k, x in want.items():
+        (file,) = part_files(tmp_path / "shards" / f"shard={k}")
+        assert sorted(lines_of(file)) == sorted(line for _, _, line, _ in x)
+    # Blocks of lines are put in order, not every line.
+    assert numbered == [len({(file, line_no and line_no // 10) for file, line_no, _ in rows})]
+
+
 @pytest.mark.parametrize("context,block", [(0, 4), (2, 4), (5, 3)])
 def test_context_around_alerts_at_block_borders(spark, tmp_path, context, block):
     # Made-up lines with gaps in their numbers; every ninth one raises an alert.
