equal_log_shards: write shard files without counting them first

Symptom: Before writing shard files, equal_log_shards read the shard number of every line once more.
Evidence: On 0.09 GB of log lines a job of its own read 1,381,741 rows only to find the highest shard number, which set the number of writing tasks.
Fix: The number of writing tasks is the number of shuffle partitions, which it was already for any input with more shards than that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 725 -> 628 s, shuffle 6.30 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 4.12 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2812 -> 2223 s, shuffle 37.80 -> 24.03 GB, spill 0.00 -> 0.00 GB, read 31.83 -> 24.66 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 738 -> 600 s, shuffle 6.30 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 4.12 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -62,10 +62,10 @@ def write_line_folders(lines: DataFrame, folder: str, path: str) -> None:
     """Write ``line`` as one text file for each value of ``folder``, lines in the order of ``pos``.
 
     ``folder`` counts from 0; the file of value 7 lies in ``<folder>=7``.  Each
-    task writes whole files, one after the other.
+    task writes whole files, one after the other.  With fewer files than shuffle
+    partitions some tasks stay empty; that costs less than counting the files first.
     """
-    n = lines.agg(F.coalesce(F.max(folder), F.lit(-1))).first()[0] + 1
-    n_tasks = max(min(n, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 1)
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = lines.select("line", "pos", folder).repartitionById(n_tasks, (F.col(folder) % n_tasks).cast("int"))
     placed.sortWithinPartitions(folder, "pos").select("line", folder).write.partitionBy(folder).option("lineSep", "\n").text(path)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loglens.operators.sequences import number_rows, running_total
 from loglens.plans import timeline
 from loglens.settings import DEFAULTS
-from loglens.sources.logs import write_line_files
+from loglens.sources.logs import write_line_files, write_line_folders
 from tests.compare import assert_same, duck, rows_of
 from tests.conftest import data_root
 
@@ -62,6 +62,24 @@ def test_each_shard_is_one_file_and_all_lines_are_kept(spark, odd, tmp_path):
         timeline.equal_log_shards(spark, odd, 0)
 
 
+def test_line_folders_read_their_lines_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def folder_of(pos):
+        seen.add(1)
+        return pos % 3
+
+    lines = spark.range(60).select(F.col("id").cast("string").alias("line"), F.col("id").alias("pos"), folder_of("id").alias("shard"))
+    write_line_folders(lines, "shard", str(tmp_path / "out"))
+    assert seen.value == 60
+    for k in range(3):
+        (file,) = part_files(tmp_path / "out" / f"shard={k}")
+        assert lines_of(file) == [str(i) for i in range(k, 60, 3)]
+    write_line_folders(lines.limit(0), "shard", str(tmp_path / "none"))
+    assert not part_files(tmp_path / "none")
+
+
 def test_shards_keep_lines_without_a_file_or_number(spark, tmp_path, monkeypatch):
     # Made-up lines: files of several blocks, copies, and rows without a file, a number or a text.
     head, more = "10:00:00.000 [a] INFO  - ", "\tat a.B.c "
