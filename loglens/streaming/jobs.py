@@ -75,24 +75,29 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, target
     Copies of one line share its file and therefore its date, so only the
     target partitions of the dates in the batch are read for the check.
     """
-    typed = type_lines(dedupe_lines(batch), files, files_checked=True).cache()
+    typed = type_lines(dedupe_lines(batch), files, files_checked=True)
+    existing = _read_or_none(spark, target)
+    if existing is None:
+        # The first batch often holds all lines collected so far. It is needed only once, so it isn't kept in memory.
+        _append(typed, target)
+        return
+    typed = typed.cache()
     try:
-        existing = _read_or_none(spark, target)
-        if existing is not None:
-            dates = [r[0] for r in typed.select("log_date").distinct().collect()]
-            known_dates = [d for d in dates if d is not None]
-            prune = F.col("log_date").isin(known_dates) if known_dates else F.lit(False)
-            if any(d is None for d in dates):
-                prune = prune | F.col("log_date").isNull()
-            known = existing.where(prune).select("source_file", "line_no")
-            typed_new = typed.join(known, ["source_file", "line_no"], "left_anti")
-        else:
-            typed_new = typed
-        typed_new.select(*INGESTED_COLUMNS).write.mode("append").partitionBy("log_date").parquet(target)
+        dates = [r[0] for r in typed.select("log_date").distinct().collect()]
+        known_dates = [d for d in dates if d is not None]
+        prune = F.col("log_date").isin(known_dates) if known_dates else F.lit(False)
+        if any(d is None for d in dates):
+            prune = prune | F.col("log_date").isNull()
+        known = existing.where(prune).select("source_file", "line_no")
+        _append(typed.join(known, ["source_file", "line_no"], "left_anti"), target)
     finally:
         typed.unpersist()
 
 
+def _append(typed: DataFrame, target: str) -> None:
+    typed.select(*INGESTED_COLUMNS).write.mode("append").partitionBy("log_date").parquet(target)
+
+
 def start_ingest_stream(
     spark: SparkSession,
     stream: DataFrame,

@@ -100,6 +100,27 @@ def test_stream_ingest_equals_batch_ingest(spark, data, days):
     assert streamed == batch
 
 
+def test_ingest_keeps_only_later_batches_in_memory(spark, monkeypatch):
+    # Made-up lines: a copy, a file that isn't listed, and rows without a file or a number.
+    listing = spark.createDataFrame([("a.log", "h", "2024-03-10"), ("b.log", "h", None)], "source_file string, host string, day string")
+    listing = listing.select("source_file", "host", F.col("day").cast("date").alias("log_date"))
+    rows = [("a.log", 1, "10:00:00.000 [x] INFO  - 1"), ("a.log", 2, "\tat a.B\r"), ("b.log", 1, "ERROR"), ("c.log", 1, "WARN"), (None, 1, "no file"), ("a.log", None, None)]
+    kept, cache = [], type(listing).cache
+    monkeypatch.setattr(type(listing), "cache", lambda df: kept.append(df) or cache(df))
+    target = os.path.join(_fresh(), "table")
+
+    def ingest_rows(some):
+        batch = spark.createDataFrame(some, "source_file string, line_no long, line string").withColumn("received_at", F.lit(None).cast("timestamp"))
+        jobs.ingest_batch(spark, batch, listing, target)
+        return sorted(map(str, (r[:] for r in spark.read.parquet(target).select("source_file", "line_no", "line").collect())))
+
+    shown = [(file, n, line and line.rstrip("\r")) for file, n, line in rows]
+    assert ingest_rows(rows[:4] + rows[:1]) == sorted(map(str, shown[:4])) and not kept
+    assert ingest_rows(rows) == sorted(map(str, shown)) and len(kept) == 1
+    # Rows without a file or a number can't be known, so they are added each time.
+    assert ingest_rows(rows) == sorted(map(str, shown + shown[4:]))
+
+
 def test_streaming_level_counts_equal_batch(spark, data, days):
     root = _two_phase(spark, data, days, lambda s, r: jobs.start_level_count_stream(s, f"{r}/s", f"{r}/c"))
     got = rows_of(jobs.latest_counts(spark, f"{root}/s", ["level"]))
