@@ -88,12 +88,27 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, target
         prune = F.col("log_date").isin(known_dates) if known_dates else F.lit(False)
         if any(d is None for d in dates):
             prune = prune | F.col("log_date").isNull()
-        known = existing.where(prune).select("source_file", "line_no")
-        _append(typed.join(known, ["source_file", "line_no"], "left_anti"), target)
+        _append_unknown(typed, existing.where(prune), target)
     finally:
         typed.unpersist()
 
 
+def _append_unknown(typed: DataFrame, known: DataFrame, target: str) -> None:
+    """Append the rows whose key ``known`` does not hold.
+
+    The keys that arrived again are found first, by a join of keys alone. They
+    are few as a rule; Spark then sees how few, and drops their lines without
+    shuffling all the others.
+    """
+    keys = ["source_file", "line_no"]
+    again = typed.select(*keys).join(known.select(*keys), keys, "left_semi").cache()
+    try:
+        again.count()
+        _append(typed.join(again, keys, "left_anti"), target)
+    finally:
+        again.unpersist()
+
+
 def _append(typed: DataFrame, target: str) -> None:
     typed.select(*INGESTED_COLUMNS).write.mode("append").partitionBy("log_date").parquet(target)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.columns import utc_date
 from loglens.plans import files, ingest, parsed, reports
+from loglens.settings import sql_conf
 from loglens.sources.logs import read_daily_logs
 from loglens.sources.report_io import read_csv, write_csv
 from loglens.sources.tables import app_log, log_files
@@ -116,11 +117,23 @@ def test_ingest_keeps_only_later_batches_in_memory(spark, monkeypatch):
 
     shown = [(file, n, line and line.rstrip("\r")) for file, n, line in rows]
     assert ingest_rows(rows[:4] + rows[:1]) == sorted(map(str, shown[:4])) and not kept
-    assert ingest_rows(rows) == sorted(map(str, shown)) and len(kept) == 1
+    assert ingest_rows(rows) == sorted(map(str, shown)) and kept
     # Rows without a file or a number can't be known, so they are added each time.
     assert ingest_rows(rows) == sorted(map(str, shown + shown[4:]))
 
 
+def test_ingest_drops_few_known_lines_without_a_shuffle(spark, monkeypatch):
+    listing = spark.createDataFrame([("a.log", "h", None)], "source_file string, host string, log_date date")
+    rows = spark.range(3_000).select(F.lit("a.log").alias("source_file"), F.col("id").alias("line_no"), F.lit("INFO").alias("line"), F.lit(None).cast("timestamp").alias("received_at"))
+    target, written, append = os.path.join(_fresh(), "table"), [], jobs._append
+    monkeypatch.setattr(jobs, "_append", lambda df, path: written.append(df._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]) or append(df, path))
+    with sql_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        jobs.ingest_batch(spark, rows.where("line_no < 2000"), listing, target)
+        jobs.ingest_batch(spark, rows.where("line_no >= 1990"), listing, target)
+    assert "BroadcastHashJoin" in written[1] and "LeftAnti" in written[1]
+    assert spark.read.parquet(target).select("line_no").distinct().count() == spark.read.parquet(target).count() == 3_000
+
+
 def test_streaming_level_counts_equal_batch(spark, data, days):
     root = _two_phase(spark, data, days, lambda s, r: jobs.start_level_count_stream(s, f"{r}/s", f"{r}/c"))
     got = rows_of(jobs.latest_counts(spark, f"{root}/s", ["level"]))
